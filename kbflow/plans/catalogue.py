@@ -59,3 +59,111 @@ def query_fanout_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = entry_projection(entries_table(spark, tables_dir))
     matched = fetch_by_prefix(requests, entries)
     return matched.select("request_id", *[n for n, _ in ENTRY_COLUMNS])
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views
+# under their names; the tests compare each job with its statement.
+
+ENTRY_SEARCH_DOCUMENTS_SQL = r"""
+SELECT 'kb' AS pa,
+       regexp_extract(ext, 'kb\.coll_type=([^\r\n]*)', 1) AS ep,
+       regexp_extract(ext, 'kb\.vendor_id=([^\r\n]*)', 1) AS eq,
+       id AS no, work_id AS workId,
+       date_trunc('second', created_date) AS cd, date_trunc('second', updated_date) AS ud,
+       uid AS e9, coalesce(owner_institution, 0) AS x0, coalesce(source_institution, 0) AS eh,
+       collection_uid AS de, status AS es, control_num AS oc, issn AS "in", eissn AS x2,
+       isbn AS bn, title AS ta, publisher AS pb, url AS ef, author AS au, jkey AS ea,
+       bkey AS ej, jsid AS eb, pubtype AS zp, coverage AS ec, coverageenum AS ed, note AS nt,
+       coverage_note AS cv, location AS lo, isbns AS en, user_control_num AS u1,
+       user_control_nums AS u2, ext AS eo, collection_name AS z7, provider_uid AS cs,
+       provider_name AS z0, scrub_title AS ti, control_nums AS x1, matchws_executed AS er,
+       issnl AS dn, content AS ct,
+       coalesce(coverage_start, 0) AS e3, coalesce(coverage_end, 0) AS e4,
+       coalesce(volume_start, 0) AS e5, coalesce(volume_end, 0) AS e6,
+       coalesce(issue_start, 0) AS e7, coalesce(issue_end, 0) AS e8,
+       open_flag AS ek, open_access AS ac, holdings_regid AS eg, holdings_instid AS li
+FROM kb_entries
+"""
+
+EXT_COLLECTION_ATTRIBUTES_SQL = r"""
+SELECT id,
+       regexp_extract(ext, 'kb\.coll_type=([^\r\n]*)', 1) AS collection_type,
+       regexp_extract(ext, 'kb\.vendor_id=([^\r\n]*)', 1) AS vendor_id
+FROM kb_entries
+"""
+
+HOLDINGS_SET_STRINGS_SQL = r"""
+SELECT entry_id,
+       coalesce(string_agg(DISTINCT CAST(institution_id AS VARCHAR), ' '
+                           ORDER BY CAST(institution_id AS VARCHAR)), '') AS holdings_instid,
+       coalesce(string_agg(DISTINCT CAST(registry_id AS VARCHAR), ' '
+                           ORDER BY CAST(registry_id AS VARCHAR)), '') AS holdings_regid
+FROM holdings
+GROUP BY entry_id
+"""
+
+HOLDINGS_ENRICHED_SEARCH_DOCUMENTS_SQL = r"""
+WITH h AS (
+  SELECT entry_id,
+         string_agg(DISTINCT CAST(institution_id AS VARCHAR), ' '
+                    ORDER BY CAST(institution_id AS VARCHAR)) AS inst,
+         string_agg(DISTINCT CAST(registry_id AS VARCHAR), ' '
+                    ORDER BY CAST(registry_id AS VARCHAR)) AS reg
+  FROM holdings GROUP BY entry_id
+)
+SELECT 'kb' AS pa,
+       regexp_extract(ext, 'kb\.coll_type=([^\r\n]*)', 1) AS ep,
+       regexp_extract(ext, 'kb\.vendor_id=([^\r\n]*)', 1) AS eq,
+       id AS no, work_id AS workId,
+       date_trunc('second', created_date) AS cd, date_trunc('second', updated_date) AS ud,
+       uid AS e9, coalesce(owner_institution, 0) AS x0, coalesce(source_institution, 0) AS eh,
+       collection_uid AS de, status AS es, control_num AS oc, issn AS "in", eissn AS x2,
+       isbn AS bn, title AS ta, publisher AS pb, url AS ef, author AS au, jkey AS ea,
+       bkey AS ej, jsid AS eb, pubtype AS zp, coverage AS ec, coverageenum AS ed, note AS nt,
+       coverage_note AS cv, location AS lo, isbns AS en, user_control_num AS u1,
+       user_control_nums AS u2, ext AS eo, collection_name AS z7, provider_uid AS cs,
+       provider_name AS z0, scrub_title AS ti, control_nums AS x1, matchws_executed AS er,
+       issnl AS dn, content AS ct,
+       coalesce(coverage_start, 0) AS e3, coalesce(coverage_end, 0) AS e4,
+       coalesce(volume_start, 0) AS e5, coalesce(volume_end, 0) AS e6,
+       coalesce(issue_start, 0) AS e7, coalesce(issue_end, 0) AS e8,
+       open_flag AS ek, open_access AS ac,
+       coalesce(h.reg, '') AS eg, coalesce(h.inst, '') AS li
+FROM kb_entries e LEFT JOIN h ON h.entry_id = e.id
+"""
+
+PREFIX_SHARD_ASSIGNMENT_SQL = r"""
+SELECT id,
+       CASE WHEN regexp_full_match(substr(id, 1, 2), '[0-9a-f]{2}') THEN substr(id, 1, 2)
+            ELSE 'rest' END AS shard
+FROM kb_entries
+"""
+
+BALANCED_PAGE_SCAN_SQL = r"""
+WITH ranked AS (
+  SELECT id, row_number() OVER (ORDER BY id) - 1 AS k, count(*) OVER () AS n FROM kb_entries
+), sized AS (
+  SELECT id, k, n // 16 AS q, n % 16 AS r FROM ranked
+)
+SELECT id,
+       CAST(CASE WHEN k < r * (q + 1) THEN k // (q + 1)
+                 ELSE r + (k - r * (q + 1)) // q END AS INTEGER) AS page_no
+FROM sized
+"""
+
+QUERY_FANOUT_FETCH_SQL = r"""
+SELECT r.request_id, e.id, coalesce(e.optimistic_lock, 0) AS optimistic_lock,
+       e.user_control_nums, e.work_id, e.created_date, e.updated_date, e.uid,
+       coalesce(e.owner_institution, 0) AS owner_institution,
+       coalesce(e.source_institution, 0) AS source_institution,
+       e.collection_uid, e.status, e.control_num, e.issn, e.eissn, e.isbn, e.title,
+       e.publisher, e.url, e.author, e.jkey, e.bkey, e.jsid, e.pubtype, e.coverage,
+       e.coverageenum, e.note, e.coverage_note, e.location, e.isbns, e.user_control_num,
+       e.ext, e.collection_name, e.provider_uid, e.provider_name, e.scrub_title,
+       e.control_nums, e.matchws_executed, e.issnl, e.content,
+       coalesce(e.coverage_start, 0) AS coverage_start, coalesce(e.coverage_end, 0) AS coverage_end,
+       coalesce(e.volume_start, 0) AS volume_start, coalesce(e.volume_end, 0) AS volume_end,
+       coalesce(e.issue_start, 0) AS issue_start, coalesce(e.issue_end, 0) AS issue_end,
+       e.open_flag, e.open_access, e.holdings_regid, e.holdings_instid
+FROM fetch_requests r JOIN kb_entries e ON starts_with(e.id, r.id_prefix)
+"""
