@@ -65,7 +65,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(self.path).where(
-            F.col("topic") == self.topic)
+            F.col("topic") == self.topic).select(*_MESSAGE_COLUMNS)
 
     def read_stream(self, spark: SparkSession, max_per_trigger: int | None = None) -> DataFrame:
         reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
@@ -85,8 +85,10 @@ class FolderTopic:
         self._as_messages(messages).write.mode("append").parquet(self.path)
 
     def write_stream(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None):
-        return (self._as_messages(messages).writeStream.format("parquet")
-                .option("path", self.path).option("checkpointLocation", checkpoint)
+        """Each micro-batch becomes its own ``batch=<id>`` folder, rewritten on replay."""
+        def write(batch: DataFrame, batch_id: int) -> None:
+            self._as_messages(batch).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        return (messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
