@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 # Characters that separate words (everything except ASCII word characters).
 WORD_SEPARATOR = r"[^a-z0-9_]+"
 SPACE = " "
+SPACE_RUN = " +"
 
 # White space as a blank-line filter sees it: U+0009-U+000D, U+001C-U+001F,
 # U+0020, U+1680, U+2000-U+2006, U+2008-U+200A, U+2028, U+2029, U+205F and
@@ -34,14 +35,17 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_dropping_trailing(text: Column | str, separator: str) -> Column:
+def split_dropping_trailing(text: Column | str, separator: str, run: str | None = None) -> Column:
     """Split on a regex, dropping trailing empty tokens.
 
-    An empty string gives ``['']``; a string of only separators gives ``[]``.
+    ``run`` matches one or more separators in a row (defaults to
+    ``separator``, for patterns that already match runs).  An empty string
+    gives ``['']``; a string of only separators gives ``[]``.
     """
     t = _as_col(text)
-    trimmed = F.regexp_replace(t, f"(?:{separator})\\z", "")
-    only_separators = t.rlike(f"\\A(?:{separator})\\z")
+    run = run or separator
+    trimmed = F.regexp_replace(t, f"(?:{run})\\z", "")
+    only_separators = t.rlike(f"\\A(?:{run})\\z")
     return F.when(only_separators, F.array().cast("array<string>")).otherwise(
         F.split(trimmed, separator, -1))
 
@@ -53,7 +57,7 @@ def word_tokens(text: Column | str) -> Column:
 
 def space_tokens(text: Column | str) -> Column:
     """Tokens split at single spaces; case and punctuation are kept."""
-    return split_dropping_trailing(_as_col(text), SPACE)
+    return split_dropping_trailing(_as_col(text), SPACE, SPACE_RUN)
 
 
 def words(text: Column | str) -> Column:

@@ -33,3 +33,26 @@ def event_count_windows(spark: SparkSession, tables_dir: str, n: int = 3) -> Dat
              F.col("value").asc_nulls_first()]
     return count_windows(events, "user_id", order, n, ts="ts", value="value").select(
         "user_id", "window_no", "count", "last_ts", "total")
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views.
+
+EVENT_TUMBLING_SUMS_SQL = r"""
+SELECT event_type, time_bucket(INTERVAL 1 HOUR, ts) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, ts) + INTERVAL 1 HOUR AS window_end,
+       sum(value) AS total, count(*) AS n
+FROM events WHERE ts IS NOT NULL
+GROUP BY event_type, time_bucket(INTERVAL 1 HOUR, ts)
+"""
+
+EVENT_COUNT_WINDOWS_SQL = r"""
+WITH numbered AS (
+  SELECT user_id, ts, value,
+         row_number() OVER (PARTITION BY user_id
+                            ORDER BY ts NULLS FIRST, event_id NULLS FIRST, value NULLS FIRST) AS rn
+  FROM events WHERE user_id IS NOT NULL
+)
+SELECT user_id, (rn - 1) // 3 + 1 AS window_no, count(*) AS count, max(ts) AS last_ts,
+       sum(value) AS total
+FROM numbered GROUP BY user_id, (rn - 1) // 3 + 1 HAVING count(*) = 3
+"""

@@ -144,3 +144,105 @@ def processing_time_word_count(spark: SparkSession, tables_dir: str) -> DataFram
     run_until_done(start_update_stream(counts, run + "/counts", run + "/checkpoint", AVAILABLE_NOW))
     return latest_rows(spark, run + "/counts", ["window_start", "window_end", "word"]).select(
         "window_start", "window_end", "word", "count")
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views.
+# DuckDB lower-cases U+0130 to a bare 'i'; Unicode's default mapping (and
+# Spark's) gives 'i' followed by U+0307, spelled out here.
+
+DROP_BLANK_LINES_SQL = r"""
+SELECT path, line_no, value FROM text_lines
+WHERE regexp_matches(value,
+  '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]')
+"""
+
+LINE_TOKENS_SQL = r"""
+SELECT path, line_no,
+       CASE WHEN regexp_full_match(lower(replace(value, 'İ', 'i' || chr(775))), '[^a-z0-9_]+') THEN []::VARCHAR[]
+            ELSE regexp_split_to_array(regexp_replace(lower(replace(value, 'İ', 'i' || chr(775))), '[^a-z0-9_]+$', ''), '[^a-z0-9_]+')
+       END AS tokens
+FROM text_lines
+"""
+
+SPACE_SPLIT_TOKENS_SQL = r"""
+SELECT path, line_no,
+       CASE WHEN regexp_full_match(value, ' +') THEN []::VARCHAR[]
+            ELSE regexp_split_to_array(regexp_replace(value, ' +$', ''), ' ')
+       END AS tokens
+FROM text_lines
+"""
+
+BATCH_WORD_COUNT_SQL = r"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array(lower(replace(value, 'İ', 'i' || chr(775))), '[^a-z0-9_]+')) AS word FROM text_lines)
+WHERE word <> ''
+GROUP BY word
+"""
+
+DOCUMENT_WORD_COUNT_SQL = r"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array(lower(replace(text, 'İ', 'i' || chr(775))), '[^a-z0-9_]+')) AS word FROM documents)
+WHERE word <> ''
+GROUP BY word
+"""
+
+COUNT_WINDOW_WORD_COUNT_SQL = r"""
+WITH counts AS (
+  SELECT word, count(*) AS c
+  FROM (SELECT unnest(regexp_split_to_array(lower(replace(value, 'İ', 'i' || chr(775))), '[^a-z0-9_]+')) AS word FROM text_lines)
+  WHERE word <> '' GROUP BY word
+)
+SELECT word, unnest(range(1, c + 1)) AS window_no, 1 AS count FROM counts
+"""
+
+WINDOWED_WORD_COUNT_SQL = r"""
+WITH tokens AS (
+  SELECT to_timestamp(floor(epoch(event_ts) / 5) * 5) AS window_start,
+         unnest(CASE WHEN regexp_full_match(line, ' +') THEN []::VARCHAR[]
+                     ELSE regexp_split_to_array(regexp_replace(line, ' +$', ''), ' ') END) AS word
+  FROM line_stream
+)
+SELECT window_start, window_start + INTERVAL 5 SECOND AS window_end, word, count(*) AS count
+FROM tokens GROUP BY window_start, word
+"""
+
+TUMBLING_COUNT_WITH_SPAN_SQL = r"""
+WITH tokens AS (
+  SELECT to_timestamp(floor(epoch(event_ts) / 2) * 2) AS window_start,
+         unnest(regexp_split_to_array(lower(replace(line, 'İ', 'i' || chr(775))), '[^a-z0-9_]+')) AS word
+  FROM line_stream
+)
+SELECT word, window_start, count(*) AS count, 2000 AS span_ms
+FROM tokens WHERE word <> '' GROUP BY word, window_start
+"""
+
+WINDOW_CASCADE_SUMS_SQL = r"""
+WITH tokens AS (
+  SELECT to_timestamp(floor(epoch(event_ts) / 2) * 2) AS window_start,
+         unnest(regexp_split_to_array(lower(replace(line, 'İ', 'i' || chr(775))), '[^a-z0-9_]+')) AS word
+  FROM line_stream
+), windows AS (
+  SELECT word, window_start, count(*) AS c FROM tokens WHERE word <> '' GROUP BY ALL
+), numbered AS (
+  SELECT *, (row_number() OVER (PARTITION BY word ORDER BY window_start) - 1) // 2000 + 1 AS group_no
+  FROM windows
+)
+SELECT word, group_no, sum(c) AS total, min(window_start) AS first_window_start,
+       max(window_start) AS last_window_start
+FROM numbered GROUP BY word, group_no HAVING count(*) = 2000
+"""
+
+LATE_ROW_WATERMARK_WORD_COUNT_SQL = r"""
+WITH seen AS (
+  SELECT event_ts, line,
+         max(event_ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM line_stream
+), tokens AS (
+  SELECT to_timestamp(floor(epoch(event_ts) / 5) * 5) AS window_start,
+         unnest(CASE WHEN regexp_full_match(line, ' +') THEN []::VARCHAR[]
+                     ELSE regexp_split_to_array(regexp_replace(line, ' +$', ''), ' ') END) AS word
+  FROM seen WHERE latest IS NULL OR event_ts >= latest - INTERVAL 12 SECOND
+)
+SELECT window_start, window_start + INTERVAL 5 SECOND AS window_end, word, count(*) AS count
+FROM tokens GROUP BY window_start, word
+"""

@@ -19,3 +19,9 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_matches(job(spark, tables), tables, sql)
+
+
+def test_index_receives_every_search_document(spark, sf001):
+    from kbflow.plans import exports
+    assert_matches(exports.entry_table_to_search_index(spark, sf001), sf001,
+                   catalogue.ENTRY_SEARCH_DOCUMENTS_SQL)
