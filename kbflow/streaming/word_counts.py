@@ -22,7 +22,9 @@ def windowed_space_token_counts(lines: DataFrame, ts: str, size: str, value: str
 
     Without ``watermark`` every late row still counts in its own window
     (state is kept for all windows); with one, rows behind the watermark
-    are dropped and closed windows leave the state.
+    are dropped and closed windows leave the state.  Spark tests rows
+    against the watermark of the previous micro-batch, so a late row is
+    dropped from the batch after the one that moved the watermark past it.
     """
     rows = lines.select(F.col(ts).cast("timestamp").alias("_ts"), F.col(value))
     if watermark:
