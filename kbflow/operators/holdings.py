@@ -41,3 +41,29 @@ def with_recomputed_holdings(entries: DataFrame, holdings: DataFrame) -> DataFra
         F.coalesce("holdings_regid", F.lit("")).alias("holdings_regid"),
         F.coalesce("holdings_instid", F.lit("")).alias("holdings_instid"),
     ).select(*entries.columns)
+
+
+def _id_set(text: Column) -> Column:
+    """A stored space-joined id string as a sorted set of non-empty ids."""
+    return F.array_sort(F.array_distinct(F.filter(F.split(F.coalesce(text, F.lit("")), " "),
+                                                  lambda x: x != "")))
+
+
+def stale_holdings_strings(entries: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Entries whose stored holder strings name other ids than the holdings table.
+
+    ``(id, stored_instid, rebuilt_instid, stored_regid, rebuilt_regid)``;
+    stored strings are compared as id sets, so order and repeats in them do
+    not count as differences, and NULL equals ''.
+    """
+    sets = holdings_set_strings(holdings).withColumnRenamed("entry_id", "_holder_entry")
+    joined = entries.select("id", "holdings_instid", "holdings_regid").join(
+        sets.withColumnRenamed("holdings_instid", "_inst").withColumnRenamed("holdings_regid", "_reg"),
+        F.col("id") == F.col("_holder_entry"), "left")
+    rebuilt_inst = F.coalesce(F.col("_inst"), F.lit(""))
+    rebuilt_reg = F.coalesce(F.col("_reg"), F.lit(""))
+    differs = ((_id_set(F.col("holdings_instid")) != _id_set(rebuilt_inst))
+               | (_id_set(F.col("holdings_regid")) != _id_set(rebuilt_reg)))
+    return joined.where(differs).select(
+        "id", F.col("holdings_instid").alias("stored_instid"), rebuilt_inst.alias("rebuilt_instid"),
+        F.col("holdings_regid").alias("stored_regid"), rebuilt_reg.alias("rebuilt_regid"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kbflow.operators.fetch import fetch_by_prefix
-from kbflow.operators.holdings import holdings_set_strings, with_recomputed_holdings
+from kbflow.operators.holdings import (holdings_set_strings, stale_holdings_strings,
+                                      with_recomputed_holdings)
 from kbflow.operators.records import entry_projection, ext_attributes, search_documents
 from kbflow.operators.shards import assign_prefix_shards, balanced_pages
 from kbflow.schemas import ENTRY_COLUMNS
@@ -42,6 +43,12 @@ def holdings_enriched_search_documents(spark: SparkSession, tables_dir: str) ->
     return search_documents(entries)
 
 
+def stale_holdings_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries whose stored holder strings disagree with the holdings table."""
+    return stale_holdings_strings(entries_table(spark, tables_dir),
+                                  read_table(spark, tables_dir, "holdings"))
+
+
 def prefix_shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry with its two-hex-digit key-prefix shard, or ``rest``."""
     return assign_prefix_shards(entries_table(spark, tables_dir))
@@ -167,3 +174,25 @@ SELECT r.request_id, e.id, coalesce(e.optimistic_lock, 0) AS optimistic_lock,
        e.open_flag, e.open_access, e.holdings_regid, e.holdings_instid
 FROM fetch_requests r JOIN kb_entries e ON starts_with(e.id, r.id_prefix)
 """
+
+STALE_HOLDINGS_STRINGS_SQL = r"""
+WITH h AS (
+  SELECT entry_id,
+         string_agg(DISTINCT CAST(institution_id AS VARCHAR), ' '
+                    ORDER BY CAST(institution_id AS VARCHAR)) AS inst,
+         string_agg(DISTINCT CAST(registry_id AS VARCHAR), ' '
+                    ORDER BY CAST(registry_id AS VARCHAR)) AS reg
+  FROM holdings GROUP BY entry_id
+), j AS (
+  SELECT e.id, e.holdings_instid, e.holdings_regid,
+         coalesce(h.inst, '') AS rebuilt_instid, coalesce(h.reg, '') AS rebuilt_regid
+  FROM kb_entries e LEFT JOIN h ON h.entry_id = e.id
+)
+SELECT id, holdings_instid AS stored_instid, rebuilt_instid,
+       holdings_regid AS stored_regid, rebuilt_regid
+FROM j
+WHERE list_sort(list_distinct(list_filter(string_split(coalesce(holdings_instid, ''), ' '), lambda x: x <> '')))
+      <> list_sort(list_distinct(list_filter(string_split(rebuilt_instid, ' '), lambda x: x <> '')))
+   OR list_sort(list_distinct(list_filter(string_split(coalesce(holdings_regid, ''), ' '), lambda x: x <> '')))
+      <> list_sort(list_distinct(list_filter(string_split(rebuilt_regid, ' '), lambda x: x <> '')))
+"""
