@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kbflow.operators.metrics import counted
+from kbflow.operators.parallel import spread
 from kbflow.operators.records import entry_json_lines, search_documents
 from kbflow.sinks.files import write_lines
 from kbflow.sinks.search_index import send_documents
@@ -23,13 +24,13 @@ def export_json_lines(json_lines: DataFrame, out: str, mode: str = "overwrite",
 def export_entries(entries: DataFrame, out: str, mode: str = "overwrite",
                    max_records_per_file: int | None = None) -> int:
     """Entries as JSON lines in ``out`` (replace with ``overwrite``, add with ``append``)."""
-    return export_json_lines(entry_json_lines(entries).select("json"), out, mode,
+    return export_json_lines(entry_json_lines(spread(entries)).select("json"), out, mode,
                              max_records_per_file)
 
 
 def publish_entries(entries: DataFrame, topic) -> int:
     """Publish each entry as one keyless UTF-8 JSON message; returns the message count."""
-    messages, obs = counted(keyless_utf8(entry_json_lines(entries), value="json"))
+    messages, obs = counted(keyless_utf8(entry_json_lines(spread(entries)), value="json"))
     topic.write(messages)
     return int(obs.get["recordCount"])
 
@@ -37,7 +38,7 @@ def publish_entries(entries: DataFrame, topic) -> int:
 def index_entries(entries: DataFrame, index_options: dict[str, str], batch_size: int = 1000,
                   writers: int | None = None) -> int:
     """Send every entry's search document to the index; returns the documents sent."""
-    docs, obs = counted(search_documents(entries))
+    docs, obs = counted(search_documents(spread(entries)))
     send_documents(docs, index_options, batch_size=batch_size, writers=writers)
     return int(obs.get["recordCount"])
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kbflow.functions.text import has_visible_character, space_tokens, word_tokens, words
+from kbflow.functions.text import WORD_SEPARATOR, has_visible_character, space_tokens, word_tokens
+from kbflow.operators.parallel import spread
 
 
 def drop_blank_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -24,13 +25,19 @@ def line_space_tokens(lines: DataFrame, keys: list[str], value: str = "value") -
 
 
 def explode_words(lines: DataFrame, value: str = "value", keep: list[str] = ()) -> DataFrame:
-    """One row per non-empty lower-cased word of each line: ``(*keep, word)``."""
-    return lines.select(*keep, F.explode(words(value)).alias("word"))
+    """One row per non-empty lower-cased word of each line: ``(*keep, word)``.
+
+    The empty tokens are dropped after the explode, which keeps the whole
+    step inside generated code.
+    """
+    tokens = F.split(F.lower(F.col(value)), WORD_SEPARATOR, -1)
+    return lines.select(*keep, F.explode(tokens).alias("word")).where(F.col("word") != "")
 
 
 def word_counts(lines: DataFrame, value: str = "value") -> DataFrame:
     """``(word, count)`` over all lines; hot words combine map-side before the shuffle."""
-    return explode_words(lines, value).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    text = spread(lines.select(value))
+    return explode_words(text, value).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def key_value_lines(pairs: DataFrame, key: str = "word", value: str = "count",
