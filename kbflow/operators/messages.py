@@ -122,18 +122,19 @@ def merge_entry_changes(base: DataFrame, parsed: DataFrame,
     """Upsert valid entry messages into a table snapshot.
 
     For each id with valid messages the row becomes that id's last message
-    (absent fields NULL); ids only in messages are inserted; other rows stay.
-    Base rows and messages are unioned and reduced by id in one aggregation,
-    ranked by (is message, timestamp, partition, offset).
+    in (timestamp, partition, offset) order, absent fields NULL; ids only in
+    messages are inserted; other rows stay as they are.  Only the changes
+    are reduced by id (partially, so a hot id costs one row per task); the
+    snapshot meets the changed ids in an anti-join, which adaptive execution
+    broadcasts when the change set is small, leaving the snapshot unshuffled.
     """
     names = [n for n, _ in columns]
     changes = valid_entries(parsed).select(
-        F.struct(F.lit(1).alias("m"), F.col("timestamp").alias("t"), F.col("partition").alias("p"),
-                 F.col("offset").alias("o")).alias("_rank"), *names)
-    current = base.select(
-        F.struct(F.lit(0).alias("m"), F.lit(None).cast("timestamp").alias("t"),
-                 F.lit(None).cast("int").alias("p"), F.lit(None).cast("bigint").alias("o")).alias("_rank"),
-        *[F.col(n).cast(t).alias(n) for n, t in columns])
-    both = current.unionByName(changes)
-    merged = both.groupBy("id").agg(F.max_by(F.struct(*names), F.col("_rank")).alias("_row"))
-    return merged.select("_row.*")
+        F.struct("timestamp", "partition", "offset").alias("_order"), *names)
+    latest = (changes.groupBy("id")
+              .agg(F.max_by(F.struct(*[c for c in names if c != "id"]), F.col("_order")).alias("_row"))
+              .select("id", "_row.*"))
+    changed_ids = latest.select(F.col("id").alias("_changed"))
+    kept = base.select(*[F.col(n).cast(t).alias(n) for n, t in columns]).join(
+        changed_ids, F.col("id") == F.col("_changed"), "left_anti")
+    return kept.unionByName(latest.select(*names))

@@ -85,3 +85,26 @@ def occurrence_windows(counts: DataFrame, n: int, key: str = "word", value: str
     return (counts.where(full >= 1)
             .select(key, F.explode(F.sequence(F.lit(1).cast("bigint"), full)).alias("window_no"))
             .select(key, "window_no", F.lit(n).cast("bigint").alias("count")))
+
+
+def tumbling_batches(rows: DataFrame, ts: str, key: str, size: str, items: list[str],
+                     shards: int | None = None, order: str | None = None) -> DataFrame:
+    """Gather each key's rows per tumbling window into one list.
+
+    ``(key, window_start, window_end, shard, count, items)`` where ``items``
+    is an array of structs of the ``items`` columns, sorted by ``order`` when
+    given.  ``shards`` splits a key's window over that many lists by a hash
+    of the first item column, so a key that carries most rows (one
+    collection for a whole catalogue) is not gathered by a single task.
+    """
+    w = F.window(F.col(ts).cast("timestamp"), size)
+    shard = (F.pmod(F.xxhash64(F.col(items[0])), F.lit(shards)) if shards else F.lit(0)).alias("shard")
+    grouped = rows.groupBy(F.col(key), w.alias("w"), shard).agg(
+        F.count(F.lit(1)).alias("count"),
+        F.collect_list(F.struct(*[F.col(c) for c in items])).alias("items"))
+    listed = F.col("items")
+    if order:
+        listed = F.array_sort(listed, lambda a, b: F.when(a[order] < b[order], -1)
+                              .when(a[order] > b[order], 1).otherwise(0))
+    return grouped.select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          "shard", "count", listed.alias("items"))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kbflow.operators.messages import (latest_per_id, malformed_messages, merge_entry_changes,
-                                       message_documents, parse_entry_messages,
-                                       validate_entry_messages)
+from kbflow.operators.messages import (malformed_messages, merge_entry_changes, message_documents,
+                                       parse_entry_messages)
 from kbflow.operators.metrics import counted
 from kbflow.operators.records import search_documents
+from kbflow.operators.windows import tumbling_batches
 from kbflow.schemas import DEFAULT_COLLECTION, document_columns, entry_struct
 from kbflow.session import new_run_folder, use_utc
 from kbflow.sinks.files import read_current_version, write_table_version
@@ -36,11 +37,19 @@ def quarantine(parsed: DataFrame, folder: str) -> None:
 
 
 def topic_entry_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mark every entry message readable ('ok') or 'malformed'; malformed ones are kept aside."""
+    """Mark every entry message readable ('ok') or 'malformed'; malformed ones are kept aside.
+
+    One pass parses the topic and writes the verdicts split by status; the
+    ``status=malformed`` folder, which keeps the raw value, is the quarantine.
+    """
     use_utc(spark)
+    out = new_run_folder(spark, "entry-validation") + "/verdicts"
     parsed = parse_entry_messages(entry_topic(tables_dir).read(spark))
-    quarantine(parsed, new_run_folder(spark, "entry-validation") + "/quarantine")
-    return validate_entry_messages(entry_topic(tables_dir).read(spark))
+    verdicts = parsed.select("topic", "partition", "offset", F.col("entry.id").alias("id"),
+                             F.when(F.col("status") == "malformed", F.col("value")).alias("value"),
+                             "status")
+    verdicts.write.partitionBy("status").parquet(out)
+    return spark.read.parquet(out).select("topic", "partition", "offset", "status", "id")
 
 
 def topic_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,10 +62,13 @@ def entry_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the topic's entry changes into the catalogue and publish the new version."""
     use_utc(spark)
     run = new_run_folder(spark, "entry-merge")
-    parsed = parse_entry_messages(entry_topic(tables_dir).read(spark))
-    quarantine(parsed, run + "/quarantine")
-    merged = merge_entry_changes(read_table(spark, tables_dir, "kb_entries"), parsed)
-    write_table_version(merged, run + "/kb_entries")
+    parsed = parse_entry_messages(entry_topic(tables_dir).read(spark)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine(parsed, run + "/quarantine")
+        merged = merge_entry_changes(read_table(spark, tables_dir, "kb_entries"), parsed)
+        write_table_version(merged, run + "/kb_entries")
+    finally:
+        parsed.unpersist()
     return read_current_version(spark, run + "/kb_entries")
 
 
@@ -66,11 +78,10 @@ def collection_window_batches(spark: SparkSession, tables_dir: str, size: str =
     parsed = parse_entry_messages(entry_topic(tables_dir).read(spark))
     docs = parsed.where("status = 'ok'").select(
         F.lit(DEFAULT_COLLECTION).alias("collection"), "timestamp", F.col("entry.id").alias("id"))
-    w = F.window("timestamp", size)
-    return (docs.groupBy("collection", w.alias("w"))
-            .agg(F.count(F.lit(1)).alias("doc_count"), F.array_sort(F.collect_list("id")).alias("ids"))
-            .select("collection", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "doc_count", "ids"))
+    batches = tumbling_batches(docs, "timestamp", "collection", size, ["id"])
+    return batches.select("collection", "window_start", "window_end",
+                          F.col("count").alias("doc_count"),
+                          F.array_sort(F.col("items.id")).alias("ids"))
 
 
 def _local(path: str) -> str:

@@ -16,6 +16,11 @@ def running_word_counts(lines: DataFrame, log_path: str, checkpoint: str, value:
     return start_update_stream(counts, log_path, checkpoint, trigger)
 
 
+def bounded_delay_watermark(rows: DataFrame, ts: str, delay: str = "12 seconds") -> DataFrame:
+    """Event-time watermark trailing the latest ``ts`` seen by ``delay``."""
+    return rows.withColumn(ts, F.col(ts).cast("timestamp")).withWatermark(ts, delay)
+
+
 def windowed_space_token_counts(lines: DataFrame, ts: str, size: str, value: str = "line",
                                 watermark: str | None = None) -> DataFrame:
     """``(window_start, window_end, word, count)`` of space-split tokens per tumbling window.

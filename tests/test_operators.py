@@ -113,3 +113,43 @@ def test_prefix_fetch_is_literal(spark):
     want = sorted((rid, k) for rid, p in [(1, "ab_"), (2, "a%"), (3, "ab "), (4, "ab"), (5, "ab"), (6, "zz")]
                   for k in keys if k.startswith(p))
     assert got == want
+
+
+def test_grouped_sum_and_document_batches(spark):
+    from kbflow.operators.aggregates import counted_documents, grouped_sum
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", None), ("b", 4)], "k string, v int")
+    assert sorted(tuple(r) for r in grouped_sum(rows, "k", "v").collect()) == [("a", 3), ("b", 4)]
+    batches = spark.createDataFrame([(["x", "y"],), (["z"],), ([],)], "docs array<string>")
+    counted, obs = counted_documents(batches)
+    counted.write.format("noop").mode("overwrite").save()
+    assert obs.get["documentCount"] == 3
+
+
+def test_tumbling_batches_shard_a_hot_key(spark):
+    from kbflow.operators.windows import tumbling_batches
+    rows = spark.createDataFrame([("kb", f"2026-01-01 00:00:0{i % 2}", f"id{i}") for i in range(40)],
+                                 "c string, ts string, id string")
+    whole = tumbling_batches(rows, "ts", "c", "1 second", ["id"], order="id").collect()
+    assert sorted(r["count"] for r in whole) == [20, 20]
+    assert all([x["id"] for x in r["items"]] == sorted(x["id"] for x in r["items"]) for r in whole)
+    sharded = tumbling_batches(rows, "ts", "c", "1 second", ["id"], shards=4).collect()
+    assert sum(r["count"] for r in sharded) == 40 and len(sharded) > 2
+
+
+def test_fetch_stream_answers_each_batch(spark, scratch):
+    import os
+
+    import pandas as pd
+
+    from kbflow.streaming.changelog import run_until_done
+    from kbflow.streaming.fetch import fetch_stream
+    folder = os.path.join(scratch, "requests")
+    os.makedirs(folder)
+    pd.DataFrame({"request_id": [1, 2], "id_prefix": ["ab", "b"]}).to_parquet(os.path.join(folder, "r.parquet"))
+    entries = spark.createDataFrame([("abc",), ("abd",), ("bcd",), ("cab",)], "id string")
+    requests = spark.readStream.schema("request_id long, id_prefix string").parquet(folder)
+    out = os.path.join(scratch, "answers")
+    run_until_done(fetch_stream(requests, entries, out, os.path.join(scratch, "ckpt"),
+                                trigger={"availableNow": True}))
+    got = sorted((r["request_id"], r["id"]) for r in spark.read.parquet(out).collect())
+    assert got == [(1, "abc"), (1, "abd"), (2, "bcd")]
