@@ -54,3 +54,20 @@ def test_word_count_refuses_existing_folder(spark, scratch):
     assert sorted(r[0] for r in spark.read.text(f"{scratch}/out").collect()) == ["a : 2", "b : 1"]
     with pytest.raises(Exception):
         write_lines(key_value_lines(pairs), f"{scratch}/out", mode="errorifexists")
+
+
+def test_empty_query_result_writes_an_empty_folder(spark, scratch):
+    from kbflow.functions.records import named_fields_json
+    from kbflow.operators.exports import export_json_lines
+    rows = spark.createDataFrame([], "row_id bigint, text_val string")
+    assert export_json_lines(named_fields_json(rows, " id , label "), f"{scratch}/out") == 0
+    assert spark.read.text(f"{scratch}/out").count() == 0
+
+
+def test_named_fields_keep_trailing_spaces_and_omit_nulls(spark):
+    from kbflow.functions.records import named_fields_json
+    # Made-up rows: a label with trailing spaces and a NULL label.
+    rows = spark.createDataFrame([(1, "a  "), (2, None)], "row_id bigint, text_val string")
+    got = sorted(json.loads(r["json"])["id"] for r in named_fields_json(rows, " id , label ").collect())
+    objs = {json.loads(r["json"])["id"]: json.loads(r["json"]) for r in named_fields_json(rows, "id,label").collect()}
+    assert got == [1, 2] and objs == {1: {"id": 1, "label": "a  "}, 2: {"id": 2}}
