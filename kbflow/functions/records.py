@@ -66,7 +66,8 @@ def normalized_column(name: str, data_type: T.DataType, sql_type: str | None = N
 
     NULL booleans become false and NULL numbers 0; tiny integers widen to
     small integers; decimals become doubles; dates and timestamps become
-    text.  A NULL decimal, date, timestamp or XML value fails the job.
+    text; times of day become epoch milliseconds.  A NULL decimal, date,
+    timestamp, time or XML value fails the job.
     Strings pass unchanged.  ``sql_type`` overrides the type read from the
     schema (for example ``SQLXML`` for a text column holding XML).
     """
@@ -74,6 +75,9 @@ def normalized_column(name: str, data_type: T.DataType, sql_type: str | None = N
     kind = (sql_type or "").upper()
     if kind == "SQLXML":
         return F.coalesce(_fail_on_null(c, name, kind), c.cast("string")).alias(name)
+    if kind == "TIME":
+        # A time of day read as a timestamp on 1970-01-01: epoch milliseconds.
+        return F.coalesce(_fail_on_null(c, name, kind), F.unix_millis(c.cast("timestamp"))).alias(name)
     if isinstance(data_type, T.BooleanType):
         return F.coalesce(c, F.lit(False)).alias(name)
     if isinstance(data_type, T.ByteType):

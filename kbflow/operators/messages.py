@@ -129,11 +129,7 @@ def merge_entry_changes(base: DataFrame, parsed: DataFrame,
     broadcasts when the change set is small, leaving the snapshot unshuffled.
     """
     names = [n for n, _ in columns]
-    changes = valid_entries(parsed).select(
-        F.struct("timestamp", "partition", "offset").alias("_order"), *names)
-    latest = (changes.groupBy("id")
-              .agg(F.max_by(F.struct(*[c for c in names if c != "id"]), F.col("_order")).alias("_row"))
-              .select("id", "_row.*"))
+    latest = latest_per_id(valid_entries(parsed).select("timestamp", "partition", "offset", *names))
     changed_ids = latest.select(F.col("id").alias("_changed"))
     kept = base.select(*[F.col(n).cast(t).alias(n) for n, t in columns]).join(
         changed_ids, F.col("id") == F.col("_changed"), "left_anti")

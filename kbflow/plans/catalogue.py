@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kbflow.operators.fetch import fetch_by_prefix
 from kbflow.operators.holdings import (holdings_set_strings, stale_holdings_strings,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kbflow.operators.exports import (export_entries, export_json_lines, index_entries,
+from kbflow.operators.exports import (export_entries, index_entries,
                                       publish_entries, read_back_json_lines)
 from kbflow.operators.records import search_documents
 from kbflow.operators.shards import prefix_shard

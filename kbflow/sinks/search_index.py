@@ -17,7 +17,6 @@ Two transports exist:
 
 from __future__ import annotations
 
-import json
 import os
 import urllib.request
 from collections.abc import Iterator

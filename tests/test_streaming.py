@@ -4,9 +4,7 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
-from kbflow.schemas import TOPIC_RECORD_SCHEMA
 from kbflow.sources.files import watch_text_files
 from kbflow.sources.topics import FolderTopic
 from kbflow.streaming.changelog import latest_rows, run_until_done

@@ -62,3 +62,11 @@ def test_null_decimal_fails_the_job(spark):
         normalize_sql_types(df).collect()
     nulls = spark.createDataFrame([(None, None, None)], "i int, b boolean, t tinyint")
     assert normalize_sql_types(nulls).collect()[0] == (0, False, 0)
+
+
+def test_time_of_day_becomes_epoch_millis(spark):
+    from pyspark.sql import functions as F
+
+    from kbflow.functions.records import normalize_sql_types
+    df = spark.createDataFrame([("1970-01-01 03:04:05.5",)], "t string").select(F.col("t").cast("timestamp").alias("t"))
+    assert normalize_sql_types(df, {"t": "TIME"}).collect()[0][0] == ((3 * 60 + 4) * 60 + 5) * 1000 + 500
