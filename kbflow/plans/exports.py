@@ -72,10 +72,6 @@ def prefix_sharded_entries_to_topic(spark: SparkSession, tables_dir: str) -> Dat
     return topic.read(spark).select("key", "value")
 
 
-def _local_folder(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def _read_index_folder(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
     return (spark.read.schema(like.schema).option("multiLine", "true")
             .option("timestampFormat", INDEX_TIMESTAMP_FORMAT).option("timeZone", "UTC")
@@ -85,7 +81,7 @@ def _read_index_folder(spark: SparkSession, folder: str, like: DataFrame) -> Dat
 def entry_table_to_search_index(spark: SparkSession, tables_dir: str, batch_size: int = 500) -> DataFrame:
     """Index the whole catalogue in bounded requests; returns the documents the index received."""
     use_utc(spark)
-    folder = _local_folder(new_run_folder(spark, "search-index")) + "/requests"
+    folder = new_run_folder(spark, "search-index") + "/requests"
     entries = sharded_entries(spark, tables_dir).drop("_shard")
     index_entries(entries, {"transport": "folder", "folder": folder, "run": "entries"},
                   batch_size=batch_size)
@@ -95,7 +91,7 @@ def entry_table_to_search_index(spark: SparkSession, tables_dir: str, batch_size
 def index_request_batches(spark: SparkSession, tables_dir: str, batch_size: int = 500) -> DataFrame:
     """Send search documents in requests of at most ``batch_size``; one row per request sent."""
     use_utc(spark)
-    folder = _local_folder(new_run_folder(spark, "index-requests")) + "/requests"
+    folder = new_run_folder(spark, "index-requests") + "/requests"
     entries = read_table(spark, tables_dir, "kb_entries")
     index_entries(entries, {"transport": "folder", "folder": folder, "run": "entries"},
                   batch_size=batch_size)

@@ -84,10 +84,6 @@ def collection_window_batches(spark: SparkSession, tables_dir: str, size: str =
                           F.array_sort(F.col("items.id")).alias("ids"))
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def index_latest_documents(messages: DataFrame, index_options: dict[str, str], checkpoint: str,
                            batch_size: int = 1000, trigger: dict | None = None):
     """Stream: keep the latest readable document per id and send changed ones to the index.
@@ -129,7 +125,7 @@ def quarantine_stream(messages: DataFrame, folder: str, checkpoint: str, trigger
 def topic_entries_to_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index the entry topic continuously, latest document per id; returns the index contents."""
     use_utc(spark)
-    run = _local(new_run_folder(spark, "topic-index"))
+    run = new_run_folder(spark, "topic-index")
     topic = entry_topic(tables_dir)
     bad = quarantine_stream(topic.read_stream(spark), run + "/quarantine", run + "/ckpt-quarantine",
                             AVAILABLE_NOW)

@@ -64,21 +64,33 @@ class HttpTransport:
         raise RuntimeError(f"index request {request_name} failed") from last
 
 
+def _folder_filesystem(folder: str):
+    """A pyarrow file system and path for a local path or a file-system URI."""
+    from pyarrow import fs
+    if folder.startswith("file:") and not folder.startswith("file://"):
+        folder = "file://" + folder[len("file:"):]
+    if "://" not in folder:
+        return fs.LocalFileSystem(), os.path.abspath(folder)
+    return fs.FileSystem.from_uri(folder)
+
+
 class FolderTransport:
+    """Writes each request as one JSON-array file; a replayed request overwrites its file."""
+
     def __init__(self, folder: str):
         self.folder = folder
 
     def ping(self) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        if not os.access(self.folder, os.W_OK):
-            raise RuntimeError(f"index folder not writable: {self.folder}")
+        filesystem, path = _folder_filesystem(self.folder)
+        filesystem.create_dir(path, recursive=True)
 
     def send(self, body: bytes, request_name: str) -> None:
-        target = os.path.join(self.folder, f"{request_name}.json")
-        partial = target + ".partial"
-        with open(partial, "wb") as out:
+        filesystem, path = _folder_filesystem(self.folder)
+        target = f"{path}/{request_name}.json"
+        partial = f"{path}/.{request_name}.json.partial"
+        with filesystem.open_output_stream(partial) as out:
             out.write(body)
-        os.replace(partial, target)
+        filesystem.move(partial, target)
 
 
 def make_transport(options: dict[str, str]):
