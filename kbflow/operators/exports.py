@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from kbflow.operators.metrics import counted
 from kbflow.operators.parallel import spread
 from kbflow.operators.records import entry_json_lines, search_documents
-from kbflow.sinks.files import write_lines
+from kbflow.sinks.files import read_lines, write_lines
 from kbflow.sinks.search_index import send_documents
 from kbflow.sources.topics import keyless_utf8
 
 
-def export_json_lines(json_lines: DataFrame, out: str, mode: str = "overwrite",
+def export_json_lines(json_lines: DataFrame, out: str, mode: str = "replace",
                       max_records_per_file: int | None = None) -> int:
     """Write a one-column frame of JSON text; returns the record count written."""
     lines, obs = counted(json_lines)
@@ -21,9 +21,9 @@ def export_json_lines(json_lines: DataFrame, out: str, mode: str = "overwrite",
     return int(obs.get["recordCount"])
 
 
-def export_entries(entries: DataFrame, out: str, mode: str = "overwrite",
+def export_entries(entries: DataFrame, out: str, mode: str = "replace",
                    max_records_per_file: int | None = None) -> int:
-    """Entries as JSON lines in ``out`` (replace with ``overwrite``, add with ``append``)."""
+    """Entries as JSON lines in ``out`` (a new version with ``replace``, new files with ``append``)."""
     return export_json_lines(entry_json_lines(spread(entries)).select("json"), out, mode,
                              max_records_per_file)
 
@@ -45,5 +45,5 @@ def index_entries(entries: DataFrame, index_options: dict[str, str], batch_size:
 
 def read_back_json_lines(spark, folder: str, key: str = "id") -> DataFrame:
     """``(key, json)`` of the JSON lines in a folder, the key taken from each object."""
-    return spark.read.text(folder).select(F.get_json_object("value", f"$.{key}").alias(key),
-                                          F.col("value").alias("json"))
+    return read_lines(spark, folder).select(F.get_json_object("value", f"$.{key}").alias(key),
+                                            F.col("value").alias("json"))

@@ -34,7 +34,7 @@ def entry_snapshot_to_json_files(spark: SparkSession, tables_dir: str) -> DataFr
     """Replace a folder's JSON-lines snapshot of the whole catalogue table."""
     use_utc(spark)
     out = new_run_folder(spark, "entry-snapshot") + "/snapshot"
-    export_entries(read_table(spark, tables_dir, "kb_entries"), out, mode="overwrite")
+    export_entries(read_table(spark, tables_dir, "kb_entries"), out, mode="replace")
     return read_back_json_lines(spark, out)
 
 

@@ -27,15 +27,15 @@ ROLLING_FILE_RECORDS = 100_000
 
 
 def table_snapshot_to_files(entries: DataFrame, folder: str) -> int:
-    """Replace ``folder`` with a JSON-lines snapshot of the entries."""
-    return export_entries(entry_projection(entries), folder, mode="overwrite")
+    """Publish a new JSON-lines snapshot of the entries as the current version of ``folder``."""
+    return export_entries(entry_projection(entries), folder, mode="replace")
 
 
 def query_to_files(spark: SparkSession, source: JdbcTable, query_condition: str | None,
                    columns: list[str], fields: str, folder: str) -> int:
     """Run a conditional query, name two or more result columns from ``fields``, write JSON lines."""
     rows = conditional_scan(spark, source, query_condition).select(*columns)
-    return export_json_lines(named_fields_json(rows, fields), folder, mode="overwrite")
+    return export_json_lines(named_fields_json(rows, fields), folder, mode="replace")
 
 
 def table_append_to_files(entries: DataFrame, folder: str) -> int:

@@ -10,7 +10,7 @@ from kbflow.operators.windows import occurrence_windows, window_cascade, window_
 from kbflow.operators.words import (drop_blank_lines, explode_space_tokens, explode_words,
                                     key_value_lines, line_space_tokens, line_word_tokens, word_counts)
 from kbflow.session import new_run_folder, use_utc
-from kbflow.sinks.files import write_lines
+from kbflow.sinks.files import read_lines, write_lines
 from kbflow.sources.tables import read_table, stream_table
 from kbflow.sources.topics import FolderTopic
 from kbflow.streaming.changelog import latest_rows, run_until_done, start_update_stream
@@ -48,7 +48,7 @@ def batch_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_word_count_lines(spark: SparkSession, folder: str) -> DataFrame:
     parts = F.split(F.col("value"), " : ", 2)
-    return spark.read.text(folder).select(parts[0].alias("word"), parts[1].cast("bigint").alias("count"))
+    return read_lines(spark, folder).select(parts[0].alias("word"), parts[1].cast("bigint").alias("count"))
 
 
 def document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def count_window_word_count(spark: SparkSession, tables_dir: str, n: int = 1) ->
     out = new_run_folder(spark, "count-windows") + "/windows"
     write_lines(windows.select(F.concat_ws(" ", "word", "window_no", "count").alias("value")), out)
     parts = F.split(F.col("value"), " ")
-    return spark.read.text(out).select(parts[0].alias("word"), parts[1].cast("bigint").alias("window_no"),
+    return read_lines(spark, out).select(parts[0].alias("word"), parts[1].cast("bigint").alias("window_no"),
                                        parts[2].cast("bigint").alias("count"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kbflow.functions.records import named_fields_json, normalize_sql_types, row_json
 from kbflow.operators.exports import export_json_lines
 from kbflow.session import new_run_folder, use_utc
+from kbflow.sinks.files import read_lines
 from kbflow.sources.tables import read_table
 
 # Column SQL types that a lake schema cannot carry.
@@ -39,8 +40,8 @@ def typed_table_snapshot_to_json_files(spark: SparkSession, tables_dir: str) ->
     use_utc(spark)
     normalized = normalize_sql_types(read_table(spark, tables_dir, "typed_rows"), TYPED_ROWS_SQL_TYPES)
     out = new_run_folder(spark, "typed-snapshot") + "/rows"
-    export_json_lines(normalized.select(row_json(normalized).alias("json")), out, mode="overwrite")
-    return spark.read.text(out).select(
+    export_json_lines(normalized.select(row_json(normalized).alias("json")), out, mode="replace")
+    return read_lines(spark, out).select(
         F.get_json_object("value", "$.row_id").cast("bigint").alias("row_id"),
         F.col("value").alias("json"))
 
@@ -49,8 +50,8 @@ def query_fields_to_json_files(spark: SparkSession, tables_dir: str) -> DataFram
     """Two query columns as JSON lines under caller-given field names."""
     rows = read_table(spark, tables_dir, "typed_rows").select("row_id", "text_val")
     out = new_run_folder(spark, "query-fields") + "/rows"
-    export_json_lines(named_fields_json(rows, FIELD_NAMES), out, mode="overwrite")
-    return spark.read.text(out).select(F.col("value").alias("json"))
+    export_json_lines(named_fields_json(rows, FIELD_NAMES), out, mode="replace")
+    return read_lines(spark, out).select(F.col("value").alias("json"))
 
 
 CONDITIONAL_ROW_SCAN_SQL = r"""

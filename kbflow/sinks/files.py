@@ -7,21 +7,28 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kbflow.session import list_names, read_marker, write_marker
+from kbflow.session import list_names
 
-_CURRENT = "_CURRENT"
+_VERSION_PREFIX = "version-"
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "overwrite",
+def write_lines(lines: DataFrame, path: str, mode: str = "replace",
                 max_records_per_file: int | None = None) -> None:
     """Write one text line per row of a single string column.
 
-    ``overwrite`` replaces the folder's earlier content, ``append`` adds new
-    part files beside existing ones and ``errorifexists`` refuses an existing
-    folder.  ``max_records_per_file`` bounds each part file.
+    ``replace`` publishes a new version of the folder's content (see
+    :func:`write_table_version`): readers of :func:`read_lines` see only the
+    new lines, and nothing already there is deleted.  ``append`` adds new
+    part files beside existing ones and ``errorifexists`` refuses an
+    existing folder.  ``max_records_per_file`` bounds each part file.
     """
     if len(lines.columns) != 1:
         raise ValueError("write_lines takes a DataFrame of one text column")
+    if mode not in ("replace", "append", "errorifexists"):
+        raise ValueError(f"unsupported mode {mode!r}: use replace, append or errorifexists")
+    if mode == "replace":
+        write_table_version(lines, path, fmt="text", max_records_per_file=max_records_per_file)
+        return
     writer = lines.write.mode(mode)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
@@ -38,30 +45,40 @@ def stream_lines(lines: DataFrame, path: str, checkpoint: str, trigger: dict | N
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
-def write_table_version(table: DataFrame, base: str, fmt: str = "parquet") -> str:
-    """Write ``table`` as a new version under ``base`` and then make it current.
+def write_table_version(table: DataFrame, base: str, fmt: str = "parquet",
+                        max_records_per_file: int | None = None) -> str:
+    """Write ``table`` as a new version folder under ``base``; returns its path.
 
-    Readers follow the ``_CURRENT`` marker, which moves only after the new
-    version is completely written, so a failed write leaves the previous
-    version in place.  Earlier versions are kept.
+    Versions are named by write time and become current when Spark commits
+    them (the ``_SUCCESS`` marker), so a failed write leaves the previous
+    version current.  Earlier versions are kept, never deleted.
     """
-    spark = table.sparkSession
-    version = f"v{time.time_ns()}"
-    table.write.mode("errorifexists").format(fmt).save(f"{base}/{version}")
-    write_marker(spark, f"{base}/{_CURRENT}", version)
-    return f"{base}/{version}"
+    version = f"{base}/{_VERSION_PREFIX}{time.time_ns()}"
+    writer = table.write.mode("errorifexists").format(fmt)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    writer.save(version)
+    return version
+
+
+def current_version(spark: SparkSession, base: str) -> str | None:
+    """Path of the newest completely written version under ``base``, if any."""
+    names = [n for n in list_names(spark, base) if n.startswith(_VERSION_PREFIX)]
+    for name in sorted(names, key=lambda n: int(n[len(_VERSION_PREFIX):]), reverse=True):
+        if "_SUCCESS" in list_names(spark, f"{base}/{name}"):
+            return f"{base}/{name}"
+    return None
 
 
 def read_current_version(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
     """The current version written by :func:`write_table_version`."""
-    version = read_marker(spark, f"{base}/{_CURRENT}")
+    version = current_version(spark, base)
     if version is None:
-        versions = [n for n in list_names(spark, base) if n.startswith("v")]
-        if not versions:
-            raise FileNotFoundError(f"no table version under {base}")
-        version = versions[-1]
-    return spark.read.format(fmt).load(f"{base}/{version}")
+        raise FileNotFoundError(f"no complete table version under {base}")
+    return spark.read.format(fmt).load(version)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(F.col("value"))
+    """Text lines of a folder, or of its current version when it holds versions."""
+    version = current_version(spark, path)
+    return spark.read.text(version or path).select(F.col("value"))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import urllib.request
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -75,7 +76,12 @@ def _folder_filesystem(folder: str):
 
 
 class FolderTransport:
-    """Writes each request as one JSON-array file; a replayed request overwrites its file."""
+    """Writes each request as one JSON-array file.
+
+    File names carry the request name plus a unique suffix, so a retried
+    task adds files (documents arrive again, which the index tolerates) and
+    never replaces one.
+    """
 
     def __init__(self, folder: str):
         self.folder = folder
@@ -86,8 +92,9 @@ class FolderTransport:
 
     def send(self, body: bytes, request_name: str) -> None:
         filesystem, path = _folder_filesystem(self.folder)
-        target = f"{path}/{request_name}.json"
-        partial = f"{path}/.{request_name}.json.partial"
+        unique = f"{request_name}-{uuid.uuid4().hex[:12]}"
+        target = f"{path}/{unique}.json"
+        partial = f"{path}/.{unique}.json.partial"
         with filesystem.open_output_stream(partial) as out:
             out.write(body)
         filesystem.move(partial, target)

@@ -85,9 +85,9 @@ class FolderTopic:
         self._as_messages(messages).write.mode("append").parquet(self.path)
 
     def write_stream(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None):
-        """Each micro-batch becomes its own ``batch=<id>`` folder, rewritten on replay."""
+        """Append each micro-batch; like a broker, a replayed batch may publish twice."""
         def write(batch: DataFrame, batch_id: int) -> None:
-            self._as_messages(batch).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+            self._as_messages(batch).write.mode("append").parquet(self.path)
         return (messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": "1 second"})).start())
 

@@ -11,11 +11,12 @@ BATCH = "batch"
 def changelog_writer(path: str):
     """``foreachBatch`` function appending a micro-batch's changed rows under ``path``.
 
-    Each batch goes to its own ``batch=<id>`` folder and is overwritten if
-    the batch is replayed after a failure, so replays never duplicate rows.
+    Rows carry their batch id.  A batch replayed after a failure appends the
+    same rows again (state is restored to the same version), which
+    :func:`latest_rows` reads as one; nothing written is ever deleted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
     return write
 
 

@@ -13,13 +13,13 @@ def fetch_stream(requests: DataFrame, entries: DataFrame, out: str, checkpoint:
     """Answer each micro-batch of requests with the entries matching their prefixes.
 
     ``entries`` is a batch DataFrame (a lake table, or a JDBC read per batch
-    via :func:`kbflow.sources.jdbc.prefix_fetch`).  Each micro-batch's
-    matches go to their own ``batch=<id>`` folder under ``out``, rewritten if
-    the batch is replayed.
+    via :func:`kbflow.sources.jdbc.prefix_fetch`).  Matches are appended to
+    ``out`` with their ``batch`` id; a batch replayed after a failure appends
+    its matches again, so readers keep one copy per (batch, request, entry).
     """
     def answer(batch: DataFrame, batch_id: int) -> None:
-        fetch_by_prefix(batch, entries, prefix=prefix).write.mode("overwrite").parquet(
-            f"{out}/batch={batch_id}")
+        (fetch_by_prefix(batch, entries, prefix=prefix).withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").parquet(out))
     return (requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
@@ -37,7 +37,7 @@ def fetch_stream_from_database(spark, requests: DataFrame, source, out: str, che
     def answer(batch: DataFrame, batch_id: int) -> None:
         prefixes = [r[0] for r in batch.select(prefix).where(F.col(prefix).isNotNull()).distinct().collect()]
         rows = prefix_fetch(spark, source, prefixes, key=key)
-        fetch_by_prefix(batch, rows, prefix=prefix, key=key).write.mode("overwrite").parquet(
-            f"{out}/batch={batch_id}")
+        (fetch_by_prefix(batch, rows, prefix=prefix, key=key).withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").parquet(out))
     return (requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).start())

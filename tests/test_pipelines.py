@@ -12,7 +12,8 @@ def test_table_pipelines_round_trip(spark, sf001, scratch):
     n = len(brute.table(sf001, "kb_entries"))
     assert pipelines.table_snapshot_to_files(entries, f"{scratch}/snap") == n
     assert pipelines.table_snapshot_to_files(entries, f"{scratch}/snap") == n
-    assert spark.read.text(f"{scratch}/snap").count() == n
+    from kbflow.sinks.files import read_lines
+    assert read_lines(spark, f"{scratch}/snap").count() == n
     assert pipelines.table_append_to_files(entries, f"{scratch}/app") == n
     assert pipelines.table_append_to_files(entries, f"{scratch}/app") == n
     assert spark.read.text(f"{scratch}/app").count() == 2 * n
