@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kbflow.session import ensure_checkpoint_dir, ship_package
+
 _PART = "_seq_part"
 _LOCAL = "_seq_local"
 
@@ -25,10 +27,14 @@ def _order_exprs(order: list[Column | str]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _ranged(df: DataFrame, keys: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition and sort; without a count, adaptive execution sizes the partitions.
+
+    Coalesced partitions are adjacent key ranges, so each task still sees
+    one contiguous, sorted range.
+    """
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
 def _same_as_previous(values: pd.DataFrame) -> pd.Series:
@@ -82,9 +88,10 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order: list[Colum
     executors are lost.  With no ``group_cols`` the whole table is one group.
     """
     spark = df.sparkSession
-    n = _partitions(df, partitions)
+    ensure_checkpoint_dir(spark)
+    ship_package(spark)
     sort_keys = [F.col(g) for g in group_cols] + _order_exprs(order)
-    ranged = df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
+    ranged = _ranged(df, sort_keys, partitions)
     schema = T.StructType(df.schema.fields + [T.StructField(_PART, T.IntegerType(), False),
                                               T.StructField(_LOCAL, T.LongType(), False)])
     numbered = ranged.mapInPandas(_local_numbers(group_cols), schema).checkpoint(eager=True)
@@ -142,9 +149,10 @@ def running_max(df: DataFrame, value: str, order: list[Column | str], name: str,
     NULL for the first row.  ``value`` must be a numeric column.  Runs as a
     range-partitioned scan plus a table of one maximum per partition.
     """
-    n = _partitions(df, partitions)
+    ensure_checkpoint_dir(df.sparkSession)
+    ship_package(df.sparkSession)
     keys = _order_exprs(order)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = _ranged(df, keys, partitions)
     field = df.schema[value]
     schema = T.StructType(df.schema.fields + [T.StructField(name, field.dataType, True),
                                               T.StructField(_PART, T.IntegerType(), False)])

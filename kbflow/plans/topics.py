@@ -17,7 +17,7 @@ from kbflow.sinks.files import read_current_version, write_table_version
 from kbflow.sinks.search_index import INDEX_TIMESTAMP_FORMAT, send_documents
 from kbflow.sources.tables import read_table, table_path
 from kbflow.sources.topics import FolderTopic
-from kbflow.streaming.changelog import latest_rows, run_until_done
+from kbflow.streaming.changelog import latest_rows, run_until_done, stateful_start
 from kbflow.streaming.relays import archive_topic, copy_topic, message_lines
 from kbflow.streaming.word_counts import running_word_counts
 
@@ -108,9 +108,10 @@ def index_latest_documents(messages: DataFrame, index_options: dict[str, str], c
         send_documents(counted_docs, opts, batch_size=batch_size)
         sent["documents"] += int(obs.get["recordCount"])
 
-    query = (latest.writeStream.outputMode("update").foreachBatch(send)
-             .option("checkpointLocation", checkpoint)
-             .trigger(**(trigger or {"processingTime": "1 second"})).start())
+    with stateful_start(messages.sparkSession):
+        query = (latest.writeStream.outputMode("update").foreachBatch(send)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(**(trigger or {"processingTime": "1 second"})).start())
     return query, sent
 
 

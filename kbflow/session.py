@@ -7,6 +7,9 @@ can reach.  That folder is the one the cluster names in
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,19 +49,51 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none, so that no job silently writes
-    state to a folder only one machine can see.
+    A single-machine session (``local`` master) without one gets a fresh
+    temporary folder.  On a cluster the job fails instead, so that no state
+    lands in a folder only one machine can see.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder all executors share; "
-            "jobs keep checkpoints and run output there")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder all executors share; "
+                "jobs keep checkpoints and run output there")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="kbflow-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder (see :func:`shared_root`)."""
+    if not spark.sparkContext.getCheckpointDir():
+        root = shared_root(spark)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers Spark starts.
+
+    The search-index writer and the pandas steps run in Python workers on
+    executors; shipping the package once per application spares each
+    deployment from installing it on every node.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="kbflow-package-"), "kbflow"),
+                                  "zip", root_dir=os.path.dirname(package),
+                                  base_dir=os.path.basename(package))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/runs/{label}-{uuid.uuid4().hex}"

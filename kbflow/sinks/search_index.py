@@ -182,6 +182,8 @@ class SearchIndexSource(DataSource):
 
 
 def register(spark) -> None:
+    from kbflow.session import ship_package
+    ship_package(spark)
     spark.dataSource.register(SearchIndexSource)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +30,35 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return latest.select(*keys, "_v.*")
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Default state-store partitions for a new stateful query: twice the cluster's cores."""
+    return 2 * spark.sparkContext.defaultParallelism
+
+
+@contextmanager
+def stateful_start(spark: SparkSession, partitions: int | None = None):
+    """Start a stateful query with ``partitions`` state-store partitions.
+
+    A stateful query fixes its partition count when its checkpoint is
+    created (later runs keep the checkpoint's count), so the setting only
+    needs to hold while the query starts.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or state_partitions(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_update_stream(aggregate: DataFrame, log_path: str, checkpoint: str,
-                        trigger: dict | None = None):
+                        trigger: dict | None = None, partitions: int | None = None):
     """Run an aggregate in update mode into a changelog."""
-    return (aggregate.writeStream.outputMode("update").foreachBatch(changelog_writer(log_path))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
+    with stateful_start(aggregate.sparkSession, partitions):
+        return (aggregate.writeStream.outputMode("update").foreachBatch(changelog_writer(log_path))
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
 
 
 def run_until_done(query) -> None:

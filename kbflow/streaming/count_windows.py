@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from kbflow.session import ship_package
+
 STATE_SCHEMA = "filled long, emitted long, psum double, phas boolean, pts long"
 
 
@@ -76,6 +78,7 @@ def count_window_stream(rows: DataFrame, key: str, n: int, order: list[str] | No
     An incomplete window stays in state and is never emitted.  Use append
     output mode.
     """
+    ship_package(rows.sparkSession)
     key_type = rows.schema[key].dataType
     fields = [T.StructField(key, key_type), T.StructField("window_no", T.LongType()),
               T.StructField("count", T.LongType())]
