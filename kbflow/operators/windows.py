@@ -74,17 +74,27 @@ def window_cascade(counts: DataFrame, n: int, key: str = "word", start: str = "w
             .where(F.col("_windows") == n).drop("_windows"))
 
 
-def occurrence_windows(counts: DataFrame, n: int, key: str = "word", value: str = "count") -> DataFrame:
+def occurrence_windows(counts: DataFrame, n: int, key: str = "word", value: str = "count",
+                       chunk: int = 100_000) -> DataFrame:
     """Count windows of ``n`` occurrences from per-key occurrence counts.
 
     When only the window number and size are reported, a key with c
     occurrences emits windows 1 .. c div n whatever the order, so the
-    windows follow from the counts without ordering the occurrences.
+    windows follow from the counts without ordering the occurrences.  Each
+    key's windows are first cut into chunks of ``chunk`` numbers, which are
+    spread over the cluster before they are expanded, so a key holding a
+    large share of all occurrences does not expand in a single task.
     """
     full = F.floor(F.col(value) / n).cast("bigint")
-    return (counts.where(full >= 1)
-            .select(key, F.explode(F.sequence(F.lit(1).cast("bigint"), full)).alias("window_no"))
-            .select(key, "window_no", F.lit(n).cast("bigint").alias("count")))
+    chunks = (counts.where(full >= 1)
+              .select(key, full.alias("_full"),
+                      F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                           F.floor((full - 1) / chunk).cast("bigint"))).alias("_chunk")))
+    spread_chunks = chunks.repartition(chunks.sparkSession.sparkContext.defaultParallelism)
+    first = F.col("_chunk") * chunk + 1
+    last = F.least(F.col("_full"), (F.col("_chunk") + 1) * chunk)
+    return spread_chunks.select(key, F.explode(F.sequence(first, last)).alias("window_no"),
+                                F.lit(n).cast("bigint").alias("count"))
 
 
 def tumbling_batches(rows: DataFrame, ts: str, key: str, size: str, items: list[str],

@@ -153,3 +153,11 @@ def test_fetch_stream_answers_each_batch(spark, scratch):
                                 trigger={"availableNow": True}))
     got = sorted((r["request_id"], r["id"]) for r in spark.read.parquet(out).collect())
     assert got == [(1, "abc"), (1, "abd"), (2, "bcd")]
+
+
+def test_occurrence_windows_split_hot_keys_into_chunks(spark):
+    from kbflow.operators.windows import occurrence_windows
+    counts = spark.createDataFrame([("hot", 25), ("b", 3), ("c", 1)], "word string, count bigint")
+    got = sorted(tuple(r) for r in occurrence_windows(counts, 2, chunk=4).collect())
+    want = sorted([("hot", i, 2) for i in range(1, 13)] + [("b", 1, 2)])
+    assert got == want
