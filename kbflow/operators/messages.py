@@ -44,7 +44,7 @@ def _is_long_text(text: Column) -> Column:
 
 
 def parse_entry_messages(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``status`` ('ok' or 'malformed'), ``entry`` (typed struct) and ``text``.
+    """Add ``status`` ('ok' or 'malformed'), ``reason``, ``entry`` (typed struct) and ``text``.
 
     ``entry`` holds the entry columns (snake case, entry types) for valid
     messages and is NULL for malformed ones.
@@ -69,9 +69,26 @@ def parse_entry_messages(messages: DataFrame, value: str = "value") -> DataFrame
     for c in checks[1:]:
         valid = valid & c
     valid = F.coalesce(valid, F.lit(False))
+    long_ok = F.lit(True)
+    date_ok = F.lit(True)
+    for field, _, sql_type in _MESSAGE_FIELDS:
+        raw = F.col(f"_p.{field}")
+        if sql_type == "bigint":
+            long_ok = long_ok & (raw.isNull() | _is_long_text(raw))
+        elif sql_type == "timestamp":
+            date_ok = date_ok & (raw.isNull() | parse_json_time(raw).isNotNull())
+    reason = (F.when(valid, F.lit(None).cast("string"))
+              .when(F.col(value).isNull(), F.lit("null value"))
+              .when(F.trim(F.col("text")) == "", F.lit("empty value"))
+              .when(F.col("_p").isNull() | F.col(f"_p.{_CORRUPT}").isNotNull(), F.lit("unreadable json"))
+              .when(F.col("_p.id").isNull(), F.lit("missing id"))
+              .when(~F.coalesce(long_ok, F.lit(False)), F.lit("bad long field"))
+              .when(~F.coalesce(date_ok, F.lit(False)), F.lit("bad date field"))
+              .otherwise(F.lit("unreadable json")))
     return staged.select(
         *[c for c in messages.columns], "text",
         F.when(valid, F.lit("ok")).otherwise(F.lit("malformed")).alias("status"),
+        reason.alias("reason"),
         F.when(valid, F.struct(*typed)).alias("entry"))
 
 
@@ -82,8 +99,15 @@ def validate_entry_messages(messages: DataFrame) -> DataFrame:
 
 
 def malformed_messages(parsed: DataFrame) -> DataFrame:
-    """Malformed messages with where they came from and their raw value."""
-    return parsed.where("status = 'malformed'").select("topic", "partition", "offset", "value")
+    """Malformed messages with where they came from, why, and their raw value."""
+    return parsed.where("status = 'malformed'").select("topic", "partition", "offset", "reason", "value")
+
+
+def quarantine_summary(parsed: DataFrame) -> DataFrame:
+    """Malformed messages per partition and reason, with the offset range they span."""
+    return (parsed.where("status = 'malformed'").groupBy("partition", "reason")
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("offset").alias("first_offset"),
+                 F.max("offset").alias("last_offset")))
 
 
 def valid_entries(parsed: DataFrame, keep: list[str] = ("partition", "offset", "timestamp")) -> DataFrame:

@@ -35,6 +35,19 @@ def assign_prefix_shards(rows: DataFrame, key: str = "id", digits: int = 2) -> D
     return rows.select(F.col(key).alias("id"), prefix_shard(key, digits).alias("shard"))
 
 
+def shard_sizes(rows: DataFrame, key: str = "id", digits: int = 2) -> DataFrame:
+    """``(shard, rows)`` for every prefix shard and the remainder, empty shards included.
+
+    Counts combine map-side; the list of shards (16^digits + 1 names) is
+    joined in as a broadcast table of that fixed size.
+    """
+    spark = rows.sparkSession
+    names = spark.createDataFrame([(p,) for p in hex_prefixes(digits)] + [(REMAINDER_SHARD,)], "shard string")
+    counts = rows.groupBy(prefix_shard(key, digits).alias("_shard")).agg(F.count(F.lit(1)).alias("_n"))
+    joined = counts.join(F.broadcast(names), F.col("_shard") == F.col("shard"), "right")
+    return joined.select("shard", F.coalesce("_n", F.lit(0)).cast("bigint").alias("rows"))
+
+
 def page_of_rank(rank: Column, total: Column, pages: int) -> Column:
     """Page (0-based) of the row at 0-based ``rank`` among ``total`` rows.
 

@@ -8,7 +8,7 @@ from kbflow.operators.fetch import fetch_by_prefix
 from kbflow.operators.holdings import (holdings_set_strings, stale_holdings_strings,
                                       with_recomputed_holdings)
 from kbflow.operators.records import entry_projection, ext_attributes, search_documents
-from kbflow.operators.shards import assign_prefix_shards, balanced_pages
+from kbflow.operators.shards import assign_prefix_shards, balanced_pages, shard_sizes
 from kbflow.schemas import ENTRY_COLUMNS
 from kbflow.session import use_utc
 from kbflow.sources.tables import read_table
@@ -53,6 +53,11 @@ def prefix_shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assign_prefix_shards(entries_table(spark, tables_dir))
 
 
+def prefix_shard_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries per key-prefix shard, to size database reads; empty shards show 0."""
+    return shard_sizes(entries_table(spark, tables_dir))
+
+
 def balanced_page_scan(spark: SparkSession, tables_dir: str, pages: int = 16) -> DataFrame:
     """Every entry with its page among ``pages`` near-equal pages in key order."""
     return balanced_pages(entries_table(spark, tables_dir), pages=pages)
@@ -195,3 +200,15 @@ WHERE list_sort(list_distinct(list_filter(string_split(coalesce(holdings_instid,
    OR list_sort(list_distinct(list_filter(string_split(coalesce(holdings_regid, ''), ' '), lambda x: x <> '')))
       <> list_sort(list_distinct(list_filter(string_split(rebuilt_regid, ' '), lambda x: x <> '')))
 """
+
+PREFIX_SHARD_SIZES_SQL = r"""
+WITH shards AS (
+  SELECT lpad(format('{:x}', i), 2, '0') AS shard FROM range(256) t(i) UNION ALL SELECT 'rest'
+),
+counts AS (
+  SELECT CASE WHEN regexp_full_match(substr(id, 1, 2), '[0-9a-f]{2}') THEN substr(id, 1, 2)
+              ELSE 'rest' END AS shard, count(*) AS n
+  FROM kb_entries GROUP BY 1
+)
+SELECT s.shard, coalesce(c.n, 0) AS rows FROM shards s LEFT JOIN counts c USING (shard)
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kbflow.operators.messages import (malformed_messages, merge_entry_changes, message_documents,
                                        parse_entry_messages)
+from kbflow.operators.messages import quarantine_summary as summarize_quarantine
 from kbflow.operators.metrics import counted
 from kbflow.operators.records import search_documents
 from kbflow.operators.windows import tumbling_batches
@@ -52,6 +53,11 @@ def topic_entry_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("topic", "partition", "offset", "status", "id")
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed entry messages per partition and reason, to monitor the producer."""
+    return summarize_quarantine(parse_entry_messages(entry_topic(tables_dir).read(spark)))
+
+
 def topic_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The search document of every readable entry message."""
     use_utc(spark)

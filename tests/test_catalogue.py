@@ -10,6 +10,7 @@ CASES = [
     (catalogue.holdings_enriched_search_documents, catalogue.HOLDINGS_ENRICHED_SEARCH_DOCUMENTS_SQL),
     (catalogue.prefix_shard_assignment, catalogue.PREFIX_SHARD_ASSIGNMENT_SQL),
     (catalogue.stale_holdings_strings_job, catalogue.STALE_HOLDINGS_STRINGS_SQL),
+    (catalogue.prefix_shard_sizes, catalogue.PREFIX_SHARD_SIZES_SQL),
     (catalogue.balanced_page_scan, catalogue.BALANCED_PAGE_SCAN_SQL),
     (catalogue.query_fanout_fetch, catalogue.QUERY_FANOUT_FETCH_SQL),
 ]

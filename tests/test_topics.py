@@ -117,3 +117,37 @@ def test_line_topic_word_count(spark, sf001):
         if m["value"] is not None:
             want.update(brute.words(m["value"].decode("utf-8", "replace")))
     assert got == dict(want)
+
+
+def _reason(value):
+    import json
+    import re
+    if value is None:
+        return "null value"
+    text = value.decode("utf-8", "replace")
+    if text.strip() == "":
+        return "empty value"
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return "unreadable json"
+    if not isinstance(obj, dict):
+        return "unreadable json"
+    if obj.get("id") is None:
+        return "missing id"
+    for k in brute.LONGS & obj.keys():
+        v = obj[k]
+        if v is not None and not (isinstance(v, int) or (isinstance(v, str) and re.fullmatch(r"-?[0-9]+", v))):
+            return "bad long field"
+    return "bad date field"
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_quarantine_summary_counts_reasons(spark, request, which):
+    tables = request.getfixturevalue(which)
+    got = {(r["partition"], r["reason"]): r["messages"] for r in topics.quarantine_summary(spark, tables).collect()}
+    want = collections.Counter()
+    for m in _messages(tables):
+        if brute.entry_message(m["value"]) is None:
+            want[(m["partition"], _reason(m["value"]))] += 1
+    assert got == dict(want)
