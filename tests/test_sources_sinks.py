@@ -63,3 +63,59 @@ def test_record_count_metric(spark):
     df, obs = counted(spark.range(17).select(F.col("id").cast("string").alias("v")))
     df.write.format("noop").mode("overwrite").save()
     assert obs.get["recordCount"] == 17
+
+
+class _Response:
+    def __init__(self, status):
+        self.status = status
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_transport_posts_json_and_retries(monkeypatch):
+    from kbflow.sinks import search_index
+    calls = []
+
+    def fake_urlopen(req, timeout):
+        url = req if isinstance(req, str) else req.full_url
+        calls.append((url, getattr(req, "data", None), getattr(req, "method", "GET")))
+        if len(calls) == 2:
+            raise OSError("connection reset")
+        return _Response(200)
+
+    monkeypatch.setattr(search_index.urllib.request, "urlopen", fake_urlopen)
+    # Made-up endpoint; the stub above answers instead of any server.
+    transport = search_index.HttpTransport("http://index.example/solr/kb/", retries=3)
+    transport.ping()
+    transport.send(b'[{"no":"1"}]', "r1")
+    assert calls[0][0] == "http://index.example/solr/kb/admin/ping"
+    assert calls[1][0] == calls[2][0] == "http://index.example/solr/kb/update"
+    assert calls[2][1] == b'[{"no":"1"}]' and calls[2][2] == "POST"
+
+
+def test_failed_request_fails_the_batch(monkeypatch):
+    import pyarrow as pa
+    import pytest
+
+    from kbflow.sinks import search_index
+    monkeypatch.setattr(search_index.urllib.request, "urlopen",
+                        lambda req, timeout: _Response(500))
+    batches = [pa.record_batch([pa.array(['{"no":"1"}', '{"no":"2"}'])], names=["doc"])]
+    with pytest.raises(RuntimeError):
+        search_index._send_batches({"transport": "http", "url": "http://index.example/kb", "retries": "2",
+                                    "batch_size": "1"}, iter(batches), "t")
+
+
+def test_folder_batches_count_requests_and_documents(scratch):
+    import pyarrow as pa
+
+    from kbflow.sinks import search_index
+    batches = [pa.record_batch([pa.array([f'{{"no":"{i}"}}' for i in range(5)])], names=["doc"]),
+               pa.record_batch([pa.array(['{"no":"5"}'])], names=["doc"])]
+    commit = search_index._send_batches({"transport": "folder", "folder": scratch, "batch_size": "4"},
+                                        iter(batches), "t")
+    assert (commit.requests, commit.documents) == (2, 6)
