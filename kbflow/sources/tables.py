@@ -28,8 +28,8 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A parquet table read as a stream of arriving files."""
+                 max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """A parquet table read as a stream of arriving files, at most ``max_files_per_trigger`` per batch."""
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
