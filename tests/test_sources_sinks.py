@@ -119,3 +119,17 @@ def test_folder_batches_count_requests_and_documents(scratch):
     commit = search_index._send_batches({"transport": "folder", "folder": scratch, "batch_size": "4"},
                                         iter(batches), "t")
     assert (commit.requests, commit.documents) == (2, 6)
+
+
+def test_kafka_client_options_are_prefixed():
+    from kbflow.sources.topics import KafkaTopic
+    # Made-up broker address and client settings.
+    topic = KafkaTopic("broker-1:9092", "kb-entries", {"security.protocol": "SSL", "kafka.acks": "all"})
+    assert topic._client_options() == {"kafka.bootstrap.servers": "broker-1:9092",
+                                       "kafka.security.protocol": "SSL", "kafka.acks": "all"}
+
+
+def test_keyless_messages_are_utf8(spark):
+    from kbflow.sources.topics import keyless_utf8
+    rows = keyless_utf8(spark.createDataFrame([("Été",), ("",)], "value string")).collect()
+    assert [(r["key"], bytes(r["value"])) for r in rows] == [(None, "Été".encode()), (None, b"")]

@@ -97,3 +97,39 @@ def test_watermark_drops_late_file(spark, scratch):
     run_until_done(start_update_stream(counts, log, os.path.join(scratch, "ckpt"), ONCE))
     words = collections.Counter(r["word"] for r in spark.read.parquet(log).collect())
     assert "late" not in words and {"a", "b", "c", "d", "ok"} <= set(words)
+
+
+def _entry_messages(folder, name, rows):
+    # Made-up catalogue changes: (offset, timestamp, id, title) per message.
+    os.makedirs(folder, exist_ok=True)
+    import json
+    n = len(rows)
+    values = [json.dumps({"id": i, "title": t}).encode() if i is not None else b"{bad" for _, _, i, t in rows]
+    table = pa.table({
+        "topic": ["kb-entries"] * n, "partition": pa.array([0] * n, pa.int32()),
+        "offset": pa.array([o for o, _, _, _ in rows], pa.int64()),
+        "key": pa.array([None] * n, pa.binary()), "value": pa.array(values, pa.binary()),
+        "timestamp": pa.array([pd.Timestamp(ts, tz="UTC") for _, ts, _, _ in rows], pa.timestamp("us", tz="UTC")),
+    })
+    pq.write_table(table, os.path.join(folder, name))
+
+
+def test_index_resumes_and_keeps_newest_document(spark, scratch):
+    from kbflow.plans.topics import index_latest_documents, read_index_contents
+    topic_dir = os.path.join(scratch, "topic")
+    topic = FolderTopic(topic_dir, "kb-entries")
+    options = {"transport": "folder", "folder": os.path.join(scratch, "requests"), "run": "t"}
+    ckpt = os.path.join(scratch, "ckpt")
+    _entry_messages(topic_dir, "a.parquet", [(0, "2026-01-01 10:00", "e1", "first"),
+                                             (1, "2026-01-01 10:00", "e2", "two"),
+                                             (2, "2026-01-01 10:01", None, None)])
+    query, sent = index_latest_documents(topic.read_stream(spark), options, ckpt, trigger=ONCE)
+    run_until_done(query)
+    _entry_messages(topic_dir, "b.parquet", [(3, "2026-01-01 09:00", "e1", "late and older"),
+                                             (4, "2026-01-01 11:00", "e2", "newer"),
+                                             (5, "2026-01-01 11:00", "e3", "new id")])
+    query, _ = index_latest_documents(topic.read_stream(spark), options, ckpt, trigger=ONCE)
+    run_until_done(query)
+    got = {r["no"]: r["ta"] for r in read_index_contents(spark, options["folder"]).collect()}
+    assert got == {"e1": "first", "e2": "newer", "e3": "new id"}
+    assert sent["documents"] == 2
