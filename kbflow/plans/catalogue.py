@@ -14,19 +14,19 @@ from kbflow.session import use_utc
 from kbflow.sources.tables import read_table
 
 
-def entries_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _entries_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "kb_entries")
 
 
 def entry_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The search document of every catalogue entry, under index field names."""
     use_utc(spark)
-    return search_documents(entries_table(spark, tables_dir))
+    return search_documents(_entries_table(spark, tables_dir))
 
 
 def ext_collection_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collection type and vendor id parsed from each entry's attribute text."""
-    return ext_attributes(entries_table(spark, tables_dir))
+    return ext_attributes(_entries_table(spark, tables_dir))
 
 
 def holdings_set_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,37 +37,37 @@ def holdings_set_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdings_enriched_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search documents whose holder fields come from the holdings table."""
     use_utc(spark)
-    entries = with_recomputed_holdings(entries_table(spark, tables_dir),
+    entries = with_recomputed_holdings(_entries_table(spark, tables_dir),
                                        read_table(spark, tables_dir, "holdings"))
     return search_documents(entries)
 
 
 def stale_holdings_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries whose stored holder strings disagree with the holdings table."""
-    return stale_holdings_strings(entries_table(spark, tables_dir),
+    return stale_holdings_strings(_entries_table(spark, tables_dir),
                                   read_table(spark, tables_dir, "holdings"))
 
 
 def prefix_shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry with its two-hex-digit key-prefix shard, or ``rest``."""
-    return assign_prefix_shards(entries_table(spark, tables_dir))
+    return assign_prefix_shards(_entries_table(spark, tables_dir))
 
 
 def prefix_shard_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries per key-prefix shard, to size database reads; empty shards show 0."""
-    return shard_sizes(entries_table(spark, tables_dir))
+    return shard_sizes(_entries_table(spark, tables_dir))
 
 
 def balanced_page_scan(spark: SparkSession, tables_dir: str, pages: int = 16) -> DataFrame:
     """Every entry with its page among ``pages`` near-equal pages in key order."""
-    return balanced_pages(entries_table(spark, tables_dir), pages=pages)
+    return balanced_pages(_entries_table(spark, tables_dir), pages=pages)
 
 
 def query_fanout_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each fetch request, every entry whose id starts with the requested prefix."""
     use_utc(spark)
     requests = read_table(spark, tables_dir, "fetch_requests").select("request_id", "id_prefix")
-    entries = entry_projection(entries_table(spark, tables_dir))
+    entries = entry_projection(_entries_table(spark, tables_dir))
     matched = fetch_by_prefix(requests, entries)
     return matched.select("request_id", *[n for n, _ in ENTRY_COLUMNS])
 

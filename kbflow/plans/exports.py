@@ -19,7 +19,7 @@ OUTPUT_TOPIC = "kb-entries-export"
 ROLLING_FILE_RECORDS = 100_000
 
 
-def sharded_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _sharded_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalogue table with each row's key-prefix shard.
 
     A lake table is already read in file splits, so the shard is a label
@@ -59,7 +59,7 @@ def prefix_sharded_entries_to_files(spark: SparkSession, tables_dir: str) -> Dat
     """Export the catalogue read in key-prefix shards as JSON lines appended to part files."""
     use_utc(spark)
     out = new_run_folder(spark, "sharded-files") + "/entries"
-    export_entries(sharded_entries(spark, tables_dir), out, mode="append",
+    export_entries(_sharded_entries(spark, tables_dir), out, mode="append",
                    max_records_per_file=ROLLING_FILE_RECORDS)
     return read_back_json_lines(spark, out)
 
@@ -68,7 +68,7 @@ def prefix_sharded_entries_to_topic(spark: SparkSession, tables_dir: str) -> Dat
     """Publish the catalogue read in key-prefix shards as keyless JSON messages."""
     use_utc(spark)
     topic = FolderTopic(new_run_folder(spark, "sharded-topic") + "/topic", OUTPUT_TOPIC)
-    publish_entries(sharded_entries(spark, tables_dir), topic)
+    publish_entries(_sharded_entries(spark, tables_dir), topic)
     return topic.read(spark).select("key", "value")
 
 
@@ -82,7 +82,7 @@ def entry_table_to_search_index(spark: SparkSession, tables_dir: str, batch_size
     """Index the whole catalogue in bounded requests; returns the documents the index received."""
     use_utc(spark)
     folder = new_run_folder(spark, "search-index") + "/requests"
-    entries = sharded_entries(spark, tables_dir).drop("_shard")
+    entries = _sharded_entries(spark, tables_dir).drop("_shard")
     index_entries(entries, {"transport": "folder", "folder": folder, "run": "entries"},
                   batch_size=batch_size)
     return _read_index_folder(spark, folder, search_documents(entries))

@@ -56,3 +56,10 @@ def test_word_count_pipeline(spark, scratch):
     pipelines.word_count(spark, folder, f"{scratch}/out")
     got = sorted(r[0] for r in spark.read.text(f"{scratch}/out").collect())
     assert got == ["9 : 1", "a_b : 1", "t : 1", "the : 2"]
+
+
+def test_command_line_runs_a_job(sf001, scratch, spark):
+    from kbflow.cli import jobs, main
+    assert "entry_search_documents" in jobs() and "_entries_table" not in jobs()
+    assert main(["ext_collection_attributes", sf001, f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() == len(brute.table(sf001, "kb_entries"))
