@@ -1,6 +1,6 @@
 """Run a job over a folder of tables and write its result.
 
-    spark-submit -m kbflow.cli entry_search_documents /lake/catalogue /lake/out/docs
+    python -m kbflow.cli --master yarn entry_search_documents /lake/catalogue /lake/out/docs
 
 Each job reads the ``<table>.parquet`` inputs it needs from the tables
 folder; the result is written as parquet to the output folder (which must
@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--list", action="store_true", help="print the job names")
+    parser.add_argument("--master", help="Spark master URL (default: the session's configuration)")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -45,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.tables_dir or not args.output:
         parser.error(f"usage: JOB TABLES_DIR OUTPUT with JOB one of: {', '.join(sorted(available))}")
     from kbflow.session import build_session
-    spark = build_session(f"kbflow-{args.job}")
+    spark = build_session(f"kbflow-{args.job}", master=args.master)
     available[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.output)
     return 0
 
