@@ -80,7 +80,9 @@ def test_merge_applies_latest_message(spark, request, which):
             assert row["title"] == base[i]["title"] and row["volume_start"] == base[i]["volume_start"]
 
 
-def test_index_keeps_latest_document_per_id(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_index_keeps_latest_document_per_id(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     contents = {r["no"]: r for r in topics.topic_entries_to_search_index(spark, sf001).collect()}
     latest = _latest_valid(sf001)
     assert contents.keys() == latest.keys()
@@ -88,7 +90,9 @@ def test_index_keeps_latest_document_per_id(spark, sf001):
         assert contents[i]["ta"] == e.get("title") and contents[i]["e6"] == e.get("volumeEnd")
 
 
-def test_collection_windows(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_collection_windows(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     got = {r["window_start"]: (r["doc_count"], list(r["ids"]))
            for r in topics.collection_window_batches(spark, sf001).collect()}
     want = collections.defaultdict(list)
@@ -100,7 +104,9 @@ def test_collection_windows(spark, sf001):
     assert {_utc(k): v for k, v in got.items()} == {k: (len(v), sorted(v)) for k, v in want.items()}
 
 
-def test_archive_and_stage_copy_hold_every_value(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_archive_and_stage_copy_hold_every_value(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     values = [m["value"] for m in _messages(sf001) if m["value"] is not None]
     archived = sorted(r["line"] for r in topics.topic_archive_to_files(spark, sf001).collect())
     assert archived == sorted(v.decode("utf-8", "replace") for v in values)
@@ -110,7 +116,9 @@ def test_archive_and_stage_copy_hold_every_value(spark, sf001):
         v.decode("utf-8", "replace").encode("utf-8") for v in values)
 
 
-def test_line_topic_word_count(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_line_topic_word_count(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     got = {r["word"]: r["count"] for r in topics.topic_line_word_count(spark, sf001).collect()}
     want = collections.Counter()
     for m in _messages(sf001, "kb-lines"):

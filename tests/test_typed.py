@@ -16,7 +16,9 @@ def test_job_matches_reference_sql(spark, request, which, job, sql):
     assert_matches(job(spark, tables), tables, sql)
 
 
-def test_snapshot_json_holds_normalized_values(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_snapshot_json_holds_normalized_values(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     got = {r["row_id"]: json.loads(r["json"]) for r in typed.typed_table_snapshot_to_json_files(spark, sf001).collect()}
     con = duck(sf001)
     cur = con.execute(typed.NORMALIZE_SQL_TYPES_SQL)
@@ -41,7 +43,9 @@ def test_snapshot_json_holds_normalized_values(spark, sf001):
                 assert g[k] == v, (rid, k)
 
 
-def test_query_fields_json_uses_given_names(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_query_fields_json_uses_given_names(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     lines = [json.loads(r["json"]) for r in typed.query_fields_to_json_files(spark, sf001).collect()]
     con = duck(sf001)
     want = sorted(((rid, txt) for rid, txt in con.execute("SELECT row_id, text_val FROM typed_rows").fetchall()),
