@@ -32,6 +32,7 @@ def jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="kbflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

@@ -10,6 +10,7 @@ from kbflow.schemas import ENTRY_COLUMNS, JSON_TIMESTAMP_FORMAT, camel_case
 
 
 def json_options(timestamp_format: str = JSON_TIMESTAMP_FORMAT, time_zone: str = "UTC") -> dict[str, str]:
+    """``to_json`` options: the date format, its time zone, and NULL fields left out."""
     return {"timestampFormat": timestamp_format, "timeZone": time_zone,
             "ignoreNullFields": "true"}
 

@@ -47,6 +47,7 @@ def batch_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_word_count_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(word, count)`` read back from 'word : count' lines."""
     parts = F.split(F.col("value"), " : ", 2)
     return read_lines(spark, folder).select(parts[0].alias("word"), parts[1].cast("bigint").alias("count"))
 

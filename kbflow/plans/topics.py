@@ -29,6 +29,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def entry_topic(tables_dir: str) -> FolderTopic:
+    """The catalogue-entry topic kept as the ``topic_records`` table."""
     return FolderTopic(table_path(tables_dir, "topic_records"), ENTRY_TOPIC)
 
 

@@ -151,6 +151,7 @@ _SPARK_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "timestamp": T
 
 
 def entry_struct(columns: list[tuple[str, str]] = ENTRY_COLUMNS) -> T.StructType:
+    """The entry columns as a Spark schema, all nullable."""
     return T.StructType([T.StructField(n, _SPARK_TYPES[t], True) for n, t in columns])
 
 

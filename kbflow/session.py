@@ -107,11 +107,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster file system."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on the cluster file system."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 

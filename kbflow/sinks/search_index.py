@@ -35,11 +35,15 @@ INDEX_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 @dataclass
 class IndexCommit(WriterCommitMessage):
+    """What one task sent: the number of requests and of documents."""
+
     requests: int
     documents: int
 
 
 class HttpTransport:
+    """Posts JSON arrays to a Solr-style update handler, retrying connection errors."""
+
     def __init__(self, url: str, timeout_s: float = 60.0, retries: int = 3):
         self.url = url.rstrip("/")
         self.timeout_s = timeout_s
@@ -101,6 +105,7 @@ class FolderTransport:
 
 
 def make_transport(options: dict[str, str]):
+    """The transport named by ``options["transport"]`` (``http`` or ``folder``)."""
     kind = options.get("transport", "http")
     if kind == "http":
         return HttpTransport(options["url"], float(options.get("timeout_s", "60")),
@@ -182,6 +187,7 @@ class SearchIndexSource(DataSource):
 
 
 def register(spark) -> None:
+    """Register the index data source with the session and ship the package to workers."""
     from kbflow.session import ship_package
     ship_package(spark)
     spark.dataSource.register(SearchIndexSource)

@@ -62,6 +62,7 @@ def conditional_scan(spark: SparkSession, source: JdbcTable, condition: str | No
 
 
 def quote_literal(text: str) -> str:
+    """A SQL string literal, with quotes doubled."""
     return "'" + text.replace("'", "''") + "'"
 
 

@@ -8,6 +8,7 @@ from kbflow.session import is_directory
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where table ``name`` lives under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
