@@ -47,6 +47,12 @@ def key_value_lines(pairs: DataFrame, key: str = "word", value: str = "count",
                                     F.col(value).cast("string")).alias("value"))
 
 
+def tuple_lines(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``(a,b,c)`` text lines of the given columns; NULL fields print as empty."""
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
+    return rows.select(F.concat(F.lit("("), F.concat_ws(",", *fields), F.lit(")")).alias("value"))
+
+
 def explode_space_tokens(lines: DataFrame, value: str = "line", keep: list[str] = ()) -> DataFrame:
     """One row per space-split token (empty tokens kept): ``(*keep, word)``."""
     return lines.select(*keep, F.explode(space_tokens(value)).alias("word"))

@@ -161,3 +161,9 @@ def test_occurrence_windows_split_hot_keys_into_chunks(spark):
     got = sorted(tuple(r) for r in occurrence_windows(counts, 2, chunk=4).collect())
     want = sorted([("hot", i, 2) for i in range(1, 13)] + [("b", 1, 2)])
     assert got == want
+
+
+def test_tuple_lines(spark):
+    from kbflow.operators.words import tuple_lines
+    rows = spark.createDataFrame([("a", 1, 2000), ("b", None, 5)], "w string, n bigint, ms bigint")
+    assert [r[0] for r in tuple_lines(rows, ["w", "n", "ms"]).collect()] == ["(a,1,2000)", "(b,,5)"]
