@@ -158,3 +158,23 @@ def merge_entry_changes(base: DataFrame, parsed: DataFrame,
     kept = base.select(*[F.col(n).cast(t).alias(n) for n, t in columns]).join(
         changed_ids, F.col("id") == F.col("_changed"), "left_anti")
     return kept.unionByName(latest.select(*names))
+
+
+def change_audit(parsed: DataFrame) -> DataFrame:
+    """Per id: valid changes, producer retries among them, first and last change time.
+
+    ``(id, changes, retries, first_change, last_change)``; a retry is a
+    message whose value repeats an earlier one of the same id.  Values are
+    reduced to (id, value hash) pairs first, so both aggregations combine
+    map-side and a hot id costs one row per distinct value per task.
+    """
+    valid = parsed.where("status = 'ok'").select(
+        F.col("entry.id").alias("id"), F.xxhash64("value").alias("_h"), "timestamp")
+    per_value = valid.groupBy("id", "_h").agg(F.count(F.lit(1)).alias("_n"),
+                                              F.min("timestamp").alias("_first"),
+                                              F.max("timestamp").alias("_last"))
+    return per_value.groupBy("id").agg(
+        F.sum("_n").alias("changes"),
+        (F.sum("_n") - F.count(F.lit(1))).alias("retries"),
+        F.min("_first").alias("first_change"),
+        F.max("_last").alias("last_change"))

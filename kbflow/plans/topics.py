@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kbflow.operators.messages import (malformed_messages, merge_entry_changes, message_documents,
                                        parse_entry_messages)
+from kbflow.operators.messages import change_audit
 from kbflow.operators.messages import quarantine_summary as summarize_quarantine
 from kbflow.operators.metrics import counted
 from kbflow.operators.records import search_documents
@@ -59,6 +60,12 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarize_quarantine(parse_entry_messages(entry_topic(tables_dir).read(spark)))
 
 
+def entry_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Update churn per entry id on the topic: changes, retries, first and last change."""
+    use_utc(spark)
+    return change_audit(parse_entry_messages(entry_topic(tables_dir).read(spark)))
+
+
 def topic_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The search document of every readable entry message."""
     use_utc(spark)

@@ -159,3 +159,18 @@ def test_quarantine_summary_counts_reasons(spark, request, which):
         if brute.entry_message(m["value"]) is None:
             want[(m["partition"], _reason(m["value"]))] += 1
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_change_audit(spark, request, which):
+    tables = request.getfixturevalue(which)
+    got = {r["id"]: (r["changes"], r["retries"], _utc(r["first_change"]), _utc(r["last_change"]))
+           for r in topics.entry_change_audit(spark, tables).collect()}
+    seen = collections.defaultdict(list)
+    for m in _messages(tables):
+        e = brute.entry_message(m["value"])
+        if e:
+            seen[e["id"]].append((m["value"], _utc(m["timestamp"])))
+    want = {i: (len(v), len(v) - len({x for x, _ in v}), min(t for _, t in v), max(t for _, t in v))
+            for i, v in seen.items()}
+    assert got == want
