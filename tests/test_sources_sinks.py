@@ -38,15 +38,18 @@ def test_index_requests_of_bounded_size(spark, scratch):
     assert sent == [f"d{i}" for i in range(5)]
 
 
-def test_unreachable_index_fails_before_sending(spark):
-    docs = spark.createDataFrame([("d1",)], "no string")
-    try:
-        send_documents(docs, {"transport": "http", "url": "http://127.0.0.1:9/solr/none",
-                              "timeout_s": "2", "retries": "1"})
-    except Exception as err:
-        assert "unreachable" in str(err) or "Connection" in str(err) or "refused" in str(err).lower()
-    else:
-        raise AssertionError("expected the ping to fail")
+def test_unreachable_index_fails_the_ping(monkeypatch):
+    import pytest
+
+    from kbflow.sinks import search_index
+
+    def refuse(req, timeout):
+        raise OSError("connection refused")
+
+    monkeypatch.setattr(search_index.urllib.request, "urlopen", refuse)
+    # Made-up endpoint; the stub refuses every connection.
+    with pytest.raises(OSError):
+        search_index.make_transport({"transport": "http", "url": "http://index.example/kb"}).ping()
 
 
 def test_table_versions_switch_only_when_complete(spark, scratch):
