@@ -16,7 +16,9 @@ Layout:
 * ``kbflow.sources``     readers: lake tables, JDBC shards, topics, files
 * ``kbflow.sinks``       writers: text/JSON files, topics, search index
 * ``kbflow.streaming``   streaming jobs: relays, running counts, windows
-* ``kbflow.plans``       end-to-end jobs over a folder of input tables
+* ``kbflow.plans``       end-to-end jobs: ``pipelines`` over any endpoints,
+                         the other modules over a folder of input tables
+* ``kbflow.cli``         ``python -m kbflow.cli JOB TABLES_DIR OUTPUT``
 """
 
 __version__ = "0.1.0"
