@@ -60,11 +60,6 @@ def space_tokens(text: Column | str) -> Column:
     return split_dropping_trailing(_as_col(text), SPACE, SPACE_RUN)
 
 
-def words(text: Column | str) -> Column:
-    """Non-empty lower-cased words of a text, for counting."""
-    return F.filter(F.split(F.lower(_as_col(text)), WORD_SEPARATOR, -1), lambda w: w != "")
-
-
 def has_visible_character(text: Column | str) -> Column:
     """True when the text has a character that is not white space."""
     return _as_col(text).rlike(f"[^{WHITE_SPACE_CLASS}]")
