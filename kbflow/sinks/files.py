@@ -50,8 +50,10 @@ def write_table_version(table: DataFrame, base: str, fmt: str = "parquet",
     """Write ``table`` as a new version folder under ``base``; returns its path.
 
     Versions are named by write time and become current when Spark commits
-    them (the ``_SUCCESS`` marker), so a failed write leaves the previous
-    version current.  Earlier versions are kept, never deleted.
+    them (the ``_SUCCESS`` marker, on unless the cluster sets
+    ``mapreduce.fileoutputcommitter.marksuccessfuljobs`` to false), so a
+    failed write leaves the previous version current.  Earlier versions are
+    kept, never deleted.
     """
     version = f"{base}/{_VERSION_PREFIX}{time.time_ns()}"
     writer = table.write.mode("errorifexists").format(fmt)
@@ -81,4 +83,6 @@ def read_current_version(spark: SparkSession, base: str, fmt: str = "parquet") -
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text lines of a folder, or of its current version when it holds versions."""
     version = current_version(spark, path)
+    if version is None and any(n.startswith(_VERSION_PREFIX) for n in list_names(spark, path)):
+        raise FileNotFoundError(f"no completely written version under {path}")
     return spark.read.text(version or path).select(F.col("value"))
