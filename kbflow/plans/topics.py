@@ -11,6 +11,7 @@ from kbflow.operators.messages import (malformed_messages, merge_entry_changes,
 from kbflow.operators.messages import change_audit
 from kbflow.operators.messages import quarantine_summary as summarize_quarantine
 from kbflow.operators.metrics import counted
+from kbflow.operators.parallel import spread
 from kbflow.operators.records import search_documents
 from kbflow.operators.windows import tumbling_batches
 from kbflow.schemas import DEFAULT_COLLECTION, document_columns, entry_struct
@@ -34,6 +35,11 @@ def entry_topic(tables_dir: str) -> FolderTopic:
     return FolderTopic(table_path(tables_dir, "topic_records"), ENTRY_TOPIC)
 
 
+def entry_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The entry topic's messages, spread over the cores when the table is one split."""
+    return spread(entry_topic(tables_dir).read(spark))
+
+
 def quarantine(parsed: DataFrame, folder: str) -> None:
     """Append malformed messages with their topic, partition, offset and raw value."""
     malformed_messages(parsed).write.mode("append").parquet(folder)
@@ -47,7 +53,7 @@ def topic_entry_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     out = new_run_folder(spark, "entry-validation") + "/verdicts"
-    parsed = parse_entry_messages(entry_topic(tables_dir).read(spark))
+    parsed = parse_entry_messages(entry_messages(spark, tables_dir))
     verdicts = parsed.select("topic", "partition", "offset", F.col("entry.id").alias("id"),
                              F.when(F.col("status") == "malformed", F.col("value")).alias("value"),
                              "status")
@@ -57,26 +63,26 @@ def topic_entry_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed entry messages per partition and reason, to monitor the producer."""
-    return summarize_quarantine(parse_entry_messages(entry_topic(tables_dir).read(spark)))
+    return summarize_quarantine(parse_entry_messages(entry_messages(spark, tables_dir)))
 
 
 def entry_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update churn per entry id on the topic: changes, retries, first and last change."""
     use_utc(spark)
-    return change_audit(parse_entry_messages(entry_topic(tables_dir).read(spark)))
+    return change_audit(parse_entry_messages(entry_messages(spark, tables_dir)))
 
 
 def topic_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The search document of every readable entry message."""
     use_utc(spark)
-    return message_documents(parse_entry_messages(entry_topic(tables_dir).read(spark)))
+    return message_documents(parse_entry_messages(entry_messages(spark, tables_dir)))
 
 
 def entry_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the topic's entry changes into the catalogue and publish the new version."""
     use_utc(spark)
     run = new_run_folder(spark, "entry-merge")
-    parsed = parse_entry_messages(entry_topic(tables_dir).read(spark)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_entry_messages(entry_messages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine(parsed, run + "/quarantine")
         merged = merge_entry_changes(read_table(spark, tables_dir, "kb_entries"), parsed)
@@ -89,7 +95,7 @@ def entry_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collection_window_batches(spark: SparkSession, tables_dir: str, size: str = "1 second") -> DataFrame:
     """Readable entry messages grouped by collection and one-second window of arrival."""
     use_utc(spark)
-    parsed = parse_entry_messages(entry_topic(tables_dir).read(spark))
+    parsed = parse_entry_messages(entry_messages(spark, tables_dir))
     docs = parsed.where("status = 'ok'").select(
         F.lit(DEFAULT_COLLECTION).alias("collection"), "timestamp", F.col("entry.id").alias("id"))
     batches = tumbling_batches(docs, "timestamp", "collection", size, ["id"])
