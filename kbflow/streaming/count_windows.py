@@ -86,7 +86,8 @@ def count_window_stream(rows: DataFrame, key: str, n: int, order: list[str] | No
     An incomplete window stays in state and is never emitted.  With
     ``idle_timeout_ms`` a key that receives nothing for that long (processing
     time) is dropped from state, and its window numbering restarts if it
-    returns.  Use append output mode.
+    returns; it relies on processing-time triggers (not ``availableNow``).
+    Use append output mode.
     """
     ship_package(rows.sparkSession)
     key_type = rows.schema[key].dataType
