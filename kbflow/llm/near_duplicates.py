@@ -10,8 +10,8 @@ shingles reaches a threshold.  The steps:
    samples differ, most precisely when few do.
 2. Documents with equal sets are one class, represented by its smallest id,
    so large groups of copies cost one row each from here on.
-3. Each class is compared with the bucket mate (smallest id of a shared
-   bucket) whose sketch is nearest.  Pairs whose sketches are too far apart
+3. Each bucket has a center, the class that meets the most others.  Each class
+   is compared with the center whose sketch is nearest.  Pairs whose sketches are too far apart
    are dropped; the others are confirmed on their full shingle sets.
 4. Buckets that still hold several components are searched for further links,
    only between components, again by sketch and then by full sets.
@@ -73,9 +73,9 @@ def minhashes(shingles: np.ndarray) -> np.ndarray:
     return best
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Parity bitmap of the samples as 64-bit words."""
-    bits = mix(samples.astype(np.uint64) ^ _PLACES) % np.uint64(SKETCH_BITS)
+def odd_sketch(items: np.ndarray) -> np.ndarray:
+    """Parity bitmap of a set of 64-bit items, as 64-bit words."""
+    bits = mix(items) % np.uint64(SKETCH_BITS)
     parity = (np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8)
     return np.packbits(parity).view(np.int64)
 
@@ -83,19 +83,20 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
 def sketch_limit(threshold: float) -> int:
     """Most differing sketch bits of a pair that may reach ``threshold``."""
     k = BANDS * ROWS
-    differing = k * (1 - threshold) + 5 * math.sqrt(k * threshold * (1 - threshold))
-    expected = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * min(k, differing)))
-    return math.ceil(expected + 3 * math.sqrt(expected / 2))
+    expected = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * k * (1 - threshold)))
+    sampling = 2 * math.sqrt(k * threshold * (1 - threshold))
+    return math.ceil(expected + 5 * math.hypot(sampling, math.sqrt(expected / 3)))
 
 
 def _signatures(size: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            counts, firsts, seconds, bands, sketches = [], [], [], [], []
+            counts, firsts, seconds, bands, sketches, parities = [], [], [], [], [], []
             for shingles in shingle_sets(batch.column("text"), size):
                 counts.append(len(shingles))
                 if not len(shingles):
-                    firsts.append(None), seconds.append(None), bands.append([]), sketches.append([])
+                    for column in (firsts, seconds, bands, sketches, parities):
+                        column.append(None)
                     continue
                 firsts.append(int(shingles.sum().view(np.int64)))
                 seconds.append(int(mix(shingles).sum().view(np.int64)))
@@ -105,12 +106,13 @@ def _signatures(size: int):
                 for r in range(ROWS):
                     key = mix(key ^ rows[:, r])
                 bands.append(key.view(np.int64))
-                sketches.append(odd_sketch(samples))
+                sketches.append(odd_sketch(samples.astype(np.uint64) ^ _PLACES))
+                parities.append(odd_sketch(shingles))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(firsts, pa.int64()),
                  pa.array(seconds, pa.int64()), pa.array(bands, pa.list_(pa.int64())),
-                 pa.array(sketches, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
+                 pa.array(sketches, pa.list_(pa.int64())), pa.array(parities, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch", "parity"])
     return sign
 
 
@@ -125,14 +127,26 @@ def _confirm(size: int, percent: int):
     return confirm
 
 
-def _distance(x: str, y: str) -> Column:
+def _distance(x: str, y: str, sketch: str = "sketch") -> Column:
     """Number of bits in which two sketches differ."""
     total = F.lit(0)
     for i in range(SKETCH_BITS // 64):
-        total = total + F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i]))
+        total = total + F.bit_count(F.col(f"{x}.{sketch}")[i].bitwiseXOR(F.col(f"{y}.{sketch}")[i]))
     return total
 
 
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """False only for pairs below the similarity, up to the sketch's five standard deviations.
+
+    The parity bitmaps of the full sets differ in no more bits than the sets
+    differ in shingles, so too many differing bits rule a link out for sure;
+    this decides nearly all pairs of short texts.
+    """
+    together = F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")
+    return ((_distance(x, y, "parity") * (100 + percent) <= together * (100 - percent))
+            & (_distance(x, y) <= sketch_limit(percent / 100)))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """Group near-duplicate documents: ``doc_id, n_shingles, component_id, kept``.
 
@@ -152,16 +166,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = keep(docs.mapInArrow(
         _signatures(shingle_words), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, "
-                                    "bands array<bigint>, sketch array<bigint>"), "signatures")
+                                    "bands array<bigint>, sketch array<bigint>, parity array<bigint>"), "signatures")
     classes = keep(signed.filter("n_shingles > 0").groupBy("set_a", "set_b")
                    .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"),
-                        F.first("sketch").alias("sketch")).filter("rep is not null"), "classes")
+                        F.first(F.struct("n_shingles", "sketch", "parity")).alias("sketch")).filter("rep is not null"), "classes")
 
     # Buckets with at least two classes.
     entries = classes.select("rep", F.explode("bands").alias("bucket"))
-    shared = keep(entries.groupBy("bucket").agg(F.min("rep").alias("center"), F.max("rep").alias("last"))
-                  .filter("center < last").select("bucket", "center"), "buckets")
+    shared = keep(entries.groupBy("bucket").agg(F.count("rep").alias("size")).filter("size > 1"), "buckets")
     members = keep(split_by_ids(entries, shared, "bucket")[0].join(shared, "bucket"), "members")
+    # Each bucket's center is the class that meets the most others over all its
+    # buckets: the text that a group of edited copies has in common.
+    meetings = members.groupBy("rep").agg(F.sum("size").alias("met"))
+    centers = (members.join(meetings, "rep").groupBy("bucket")
+               .agg(F.max(F.struct("met", "rep")).alias("most"))
+               .select("bucket", F.col("most.rep").alias("center")))
+    members = keep(members.join(centers, "bucket").select("bucket", "rep", "center"), "members")
     sketches = classes.select("rep", "sketch")
     texts = keep(split_by_ids(docs, members.select(F.col("rep").alias("doc_id")), "doc_id")[0]
                  .filter("doc_id is not null"), "texts")
@@ -172,11 +192,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
         return both.select("a", "b", "text_a", "text_b").mapInArrow(
             _confirm(shingle_words, percent), "a bigint, b bigint")
 
-    limit = sketch_limit(percent / 100)
-    nearest = (members.filter("rep > center").select(F.col("rep").alias("a"), F.col("center").alias("b")).distinct()
+    nearest = (members.filter("rep != center").select(F.col("rep").alias("a"), F.col("center").alias("b")).distinct()
                .join(sketches.select(F.col("rep").alias("a"), F.col("sketch").alias("x")), "a")
                .join(sketches.select(F.col("rep").alias("b"), F.col("sketch").alias("y")), "b")
-               .select("a", "b", _distance("x", "y").alias("d")).filter(F.col("d") <= limit)
+               .filter(_may_link("x", "y", percent)).select("a", "b", _distance("x", "y").alias("d"))
                .groupBy("a").agg(F.min(F.struct("d", "b")).alias("best"))
                .select("a", F.col("best.b").alias("b")))
     nearest = keep(nearest, "nearest")
@@ -195,7 +214,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     right = open_rows.select(
         "bucket", F.col("rep").alias("b"), F.col("component").alias("cb"), F.col("sketch").alias("y"))
     across = (left.join(right, (left["bucket"] == right["bucket"]) & (F.col("cb") < F.col("ca"))
-                        & (_distance("x", "y") <= limit))
+                        & _may_link("x", "y", percent))
               .select("a", "b").distinct())
     more = keep(confirmed(across.join(nearest, ["a", "b"], "left_anti")), "confirmed")
     labels = connected_components(links.union(more), "a", "b")
