@@ -7,12 +7,14 @@ one row per input row (or per piece, call or vector), without texts.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kbflow.llm.near_duplicates import near_duplicates
+from kbflow.llm.packing import pack_documents
 from kbflow.llm.repeated_passages import remove_repeated_passages
 from kbflow.llm.words import slices
 from kbflow.sources.tables import read_table
@@ -38,3 +40,13 @@ def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFram
     cut = remove_repeated_passages(read_table(spark, tables_dir, "documents"), min_words=50)
     return cut.select("doc_id", "n_words", "n_removed", "text").mapInArrow(
         _digests, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string")
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file in the folder that the environment names in TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file(), end_id=0, capacity=2048)
