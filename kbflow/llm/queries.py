@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kbflow.llm.near_duplicates import near_duplicates
+from kbflow.llm.packed_ids import read_packed_documents, write_packed_ids
 from kbflow.llm.packing import pack_documents
 from kbflow.llm.repeated_passages import remove_repeated_passages
 from kbflow.llm.words import slices
@@ -50,3 +51,9 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file(), end_id=0, capacity=2048)
+
+
+def document_packed_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in the packed token files written from the table."""
+    files = write_packed_ids(read_table(spark, tables_dir, "documents"), tokenizer_file(), end_id=2)
+    return read_packed_documents(files)
