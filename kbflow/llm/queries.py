@@ -12,7 +12,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kbflow.llm.curriculum import plan_mix
 from kbflow.llm.near_duplicates import near_duplicates
 from kbflow.llm.packed_ids import read_packed_documents, write_packed_ids
 from kbflow.llm.packing import pack_documents
@@ -57,3 +59,15 @@ def document_packed_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place, length and checksum of every document in the packed token files written from the table."""
     files = write_packed_ids(read_table(spark, tables_dir, "documents"), tokenizer_file(), end_id=2)
     return read_packed_documents(files)
+
+
+#: Weights of the sources over training progress, with integrals 5, 2 and 1:
+#: large weights fade, small ones grow.
+SOURCE_SCHEDULES = (((0.0, 6.0), (1.0, 4.0)), ((0.0, 2.0), (1.0, 2.0)), ((0.0, 0.5), (1.0, 1.5)))
+
+
+def document_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document the mix of sources takes, in training order."""
+    plan = plan_mix(read_table(spark, tables_dir, "documents"), SOURCE_SCHEDULES, max_repeats=3)
+    return (plan.select("doc_id", "size", "source_size", "target", "taken", "positions")
+            .orderBy(F.get("positions", F.lit(0)).asc_nulls_last()))
