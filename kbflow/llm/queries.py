@@ -18,6 +18,7 @@ from kbflow.llm.curriculum import plan_mix
 from kbflow.llm.near_duplicates import near_duplicates
 from kbflow.llm.packed_ids import read_packed_documents, write_packed_ids
 from kbflow.llm.packing import pack_documents
+from kbflow.llm.quality import quality_rules
 from kbflow.llm.repeated_passages import remove_repeated_passages
 from kbflow.llm.words import slices
 from kbflow.sources.tables import read_table
@@ -71,3 +72,8 @@ def document_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = plan_mix(read_table(spark, tables_dir, "documents"), SOURCE_SCHEDULES, max_repeats=3)
     return (plan.select("doc_id", "size", "source_size", "target", "taken", "positions")
             .orderBy(F.get("positions", F.lit(0)).asc_nulls_last()))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, perplexity and verdict of every document."""
+    return quality_rules(read_table(spark, tables_dir, "documents"))
