@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kbflow.llm.shared import keep, split_by_ids
 from kbflow.llm.words import find_words, slices, windows
@@ -122,8 +123,9 @@ def _cut(min_words: int):
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut out of each text the words of passages that a document with a smaller id also holds.
 
-    ``docs`` needs ``doc_id`` (bigint) and ``text``.  Returns ``doc_id``,
-    ``text``, ``n_words`` (before) and ``n_removed``, one row per input row.
+    ``docs`` needs ``doc_id`` (bigint) and ``text``.  Returns its columns with
+    the cut ``text``, and ``n_words`` (before) and ``n_removed``, which replace
+    columns of these names, one row per input row.
     Passages are judged on the input, not on what other cuts leave.  What is
     kept stands as it was, with a line feed where something was cut out; a
     text without cuts is unchanged.
@@ -133,8 +135,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     without a ``doc_id`` is neither cut nor a reason to cut.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    known = docs.filter("doc_id is not null and text is not null").withColumn("text_id", F.xxhash64("text"))
+    columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       F.struct(*[c for c in columns if c != "text"]).alias("others"))
+    known = docs.select("doc_id", "text").filter("doc_id is not null and text is not null").withColumn("text_id", F.xxhash64("text"))
     shared = keep(known.select("doc_id", "text").mapInArrow(_anchors(min_words, False), "anchor bigint, doc_id bigint")
                   .groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                   .filter("first < last").select("anchor"), "anchors")
@@ -150,7 +154,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                 .groupBy("doc_id", "text_id").agg(F.collect_set("place").alias("places")), "cuts")
 
     touched, rest = split_by_ids(docs.withColumn("text_id", F.xxhash64("text")), cuts, "doc_id")
-    columns = "doc_id bigint, text string, n_words bigint, n_removed bigint"
-    marked = touched.join(cuts, ["doc_id", "text_id"], "left").select("doc_id", "text", "places")
-    untouched = rest.select("doc_id", "text", F.lit(None).cast("array<int>").alias("places"))
-    return marked.unionByName(untouched).mapInArrow(_cut(min_words), columns)
+    marked = touched.join(cuts, ["doc_id", "text_id"], "left").select("others", "text", "places")
+    untouched = rest.select("others", "text", F.lit(None).cast("array<int>").alias("places"))
+    schema = (StructType([docs.schema["others"]]).add("text", "string").add("n_words", "long")
+              .add("n_removed", "long"))
+    return marked.unionByName(untouched).mapInArrow(_cut(min_words), schema).select(
+        *["text" if c == "text" else f"others.{c}" for c in columns], "n_words", "n_removed")

@@ -39,13 +39,18 @@ def split_by_ids(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame,
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_slot")).alias("_bits")))
     place = F.bitmap_bit_position(F.col("_at"))
     byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = (rows.withColumn("_at", slot(F.col(key)))
+    marked = (rows.select(F.struct(*rows.columns).alias("_row"), slot(F.col(key)).alias("_at"))
               .join(F.broadcast(marks), F.bitmap_bucket_number("_at") == F.col("_bucket"), "left")
               .withColumn("_listed", F.coalesce(
                   byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) > 0,
                   F.lit(False))))
-    return (marked.filter("_listed").select(*rows.columns),
-            marked.filter("not _listed").select(*rows.columns))
+    return marked.filter("_listed").select("_row.*"), marked.filter("not _listed").select("_row.*")
+
+
+def without_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is null or not in ``ids``; only rows that may be listed are shuffled."""
+    listed, rest = split_by_ids(rows, ids, key)
+    return rest.unionByName(listed.join(ids, key, "left_anti"))
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
