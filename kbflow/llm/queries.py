@@ -11,15 +11,17 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kbflow.llm.curriculum import plan_mix
+from kbflow.llm.languages import detect_languages, fit_languages
 from kbflow.llm.near_duplicates import near_duplicates
 from kbflow.llm.packed_ids import read_packed_documents, write_packed_ids
 from kbflow.llm.packing import pack_documents
 from kbflow.llm.quality import quality_rules
 from kbflow.llm.repeated_passages import remove_repeated_passages
+from kbflow.llm.toxicity import fit_toxicity, score_toxicity
 from kbflow.llm.words import slices
 from kbflow.sources.tables import read_table
 
@@ -77,3 +79,25 @@ def document_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, perplexity and verdict of every document."""
     return quality_rules(read_table(spark, tables_dir, "documents"))
+
+
+def _remainder(parts: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labelled ones is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    model = fit_toxicity(docs.filter(_remainder(5) != 0).join(labels, "doc_id"))
+    return score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(_remainder(5) == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    filters = fit_languages(docs.filter(_remainder(4) != 2).select("text", "lang"))
+    return detect_languages(docs.select("doc_id", "text"), filters).select(
+        "doc_id", F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")

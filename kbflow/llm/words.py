@@ -127,7 +127,7 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix((total[size:] - total[:-size]) * down[:len(hashes) - size + 1])
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = 4 * BLOCK) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = BLOCK) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``limit`` bytes of ``text``, or one row."""
     for batch in batches:
         if not batch.num_rows:
