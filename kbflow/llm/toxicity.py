@@ -173,8 +173,9 @@ def fit_toxicity(labelled: DataFrame, max_texts: int = 20_000, landmarks: int =
     if not share or share == 1:
         return None
     rare = max(3, math.ceil(math.log(max(2, table.count())) / -math.log(share)))
-    marks = [r["word"] for r in table.filter((F.col("toxic") >= rare) & (F.col("clean") <= 0.05 * F.col("toxic")))
-             .orderBy(F.desc("toxic"), "word").limit(4000).collect()]
+    found = (table.filter((F.col("toxic") >= rare) & (F.col("clean") <= 0.05 * F.col("toxic")))
+             .orderBy(F.desc("toxic"), "word").limit(4000).collect())
+    marks, seen_in = [r["word"] for r in found], np.array([r["toxic"] for r in found], float)
     if not marks:
         return None
     others = table.filter("clean > toxic")
@@ -191,7 +192,7 @@ def fit_toxicity(labelled: DataFrame, max_texts: int = 20_000, landmarks: int =
         whiten = turn[:, strong] / np.sqrt(size[strong])
         examples = marks + clean
         y = np.where(np.arange(len(examples)) < len(marks), 1.0, -1.0)
-        importance = np.where(y > 0, 0.5 * len(y) / len(marks), 0.5 * len(y) / len(clean))
+        importance = np.concatenate((seen_in / seen_in.sum(), np.full(len(clean), 1 / len(clean)))) * len(y) / 2
         w = _fit_linear(_kernel(examples, codes, values) @ whiten, y, importance, penalty=1.0)
         weights = np.zeros(32 ** LENGTH, np.float32)
         weights[codes] = values @ (whiten @ w[:-1])
