@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kbflow.llm.curriculum import plan_mix
+from kbflow.llm.embedding_duplicates import near_duplicate_vectors
 from kbflow.llm.languages import detect_languages, fit_languages
 from kbflow.llm.near_duplicates import near_duplicates
 from kbflow.llm.packed_ids import read_packed_documents, write_packed_ids
@@ -101,3 +102,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     filters = fit_languages(docs.filter(_remainder(4) != 2).select("text", "lang"))
     return detect_languages(docs.select("doc_id", "text"), filters).select(
         "doc_id", F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.95 or more."""
+    return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), similarity=0.95)
