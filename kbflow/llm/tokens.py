@@ -10,6 +10,8 @@ import pyarrow as pa
 #: Words a task remembers before it starts over; bounds the memory of the cache.
 CACHED_WORDS = 400_000
 
+_SIGNS = b".,!?;:*#$%&|"
+
 
 class WordTokenizer:
     """Encodes texts with a ``tokenizers`` file, word by word where that gives the same ids.
@@ -26,8 +28,14 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
-        whole = self._encode(["a  b\n\tc", "a", "b", "c"])
-        self._by_word = whole[0] == b"".join(whole[1:])
+        self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+
+        def splits(text: str, *parts: str) -> bool:
+            return self._encode([text])[0] == b"".join(self._encode(list(parts)))
+
+        self._by_word = splits("a  b\n\tc", "a", "b", "c")
+        self._ignores_case = splits("AbÉ", "abÉ")
+        self._cuts_ends = all(splits(f"ab{end}", "ab", end) for end in (".", ",", "!?", "***"))
 
     @property
     def vocabulary_size(self) -> int:
@@ -45,16 +53,26 @@ class WordTokenizer:
             elif not self._by_word:
                 yield self._encode([text])[0]
             else:
-                yield self._encode_words(text.encode().split())
+                data = text.encode()
+                if self._special and any(token in data.lower() for token in self._special):
+                    yield self._encode([text])[0]
+                else:
+                    yield self._encode_words((data.lower() if self._ignores_case else data).split())
 
     def _encode_words(self, words: list[bytes]) -> bytes:
         known = self._known
         new = [w for w in set(words) if w not in known]
         if new:
-            if len(known) + len(new) > CACHED_WORDS:
+            if len(known) + 2 * len(new) > CACHED_WORDS:
                 known.clear()
                 new = list(set(words))
-            known.update(zip(new, self._encode([w.decode() for w in new])))
+            # Words that differ in signs at their end share the ids before them.
+            ends = {w: len(w.rstrip(_SIGNS)) for w in new} if self._cuts_ends else {}
+            parts = {w: (w[:n], w[n:]) for w, n in ends.items() if 0 < n < len(w) and w[n - 1:n].isalnum()}
+            single = {p for pair in parts.values() for p in pair}.union(w for w in new if w not in parts)
+            single = [w for w in single if w not in known]
+            known.update(zip(single, self._encode([w.decode() for w in single])))
+            known.update((w, known[a] + known[b]) for w, (a, b) in parts.items())
         return b"".join(map(known.__getitem__, words))
 
 
