@@ -3,7 +3,7 @@
 A message value is UTF-8 JSON of one entry with camel-case field names.
 Values are decoded with invalid bytes replaced by U+FFFD, then parsed with
 every field read as text so that ``7`` and ``"7"`` both reach the long
-check.  A message is valid when it is one JSON object with a non-NULL
+check.  A message is valid when it is exactly one JSON object with a string
 ``id``, its long fields hold integers or digit strings, and its dates read
 in the JSON date format.  Everything else is malformed and kept aside with
 its topic, partition, offset and raw value.
@@ -19,7 +19,6 @@ from kbflow.operators.records import search_documents
 from kbflow.schemas import (DEFAULT_COLLECTION, ENTRY_COLUMNS, JSON_TIMESTAMP_FORMAT,
                             camel_case)
 
-_CORRUPT = "_corrupt_record"
 _MESSAGE_FIELDS = [(camel_case(n), n, t) for n, t in ENTRY_COLUMNS]
 
 
@@ -29,9 +28,10 @@ def decoded_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-def _text_schema() -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType()) for f, _, _ in _MESSAGE_FIELDS]
-                        + [T.StructField(_CORRUPT, T.StringType())])
+def _text_schema() -> T.ArrayType:
+    """Messages are read as the elements of an array, so that text after an object shows."""
+    return T.ArrayType(T.StructType([T.StructField(f, T.VariantType() if f == "id" else T.StringType())
+                                     for f, _, _ in _MESSAGE_FIELDS]))
 
 
 def parse_json_time(text: Column, fmt: str = JSON_TIMESTAMP_FORMAT) -> Column:
@@ -50,10 +50,13 @@ def parse_entry_messages(messages: DataFrame, value: str = "value") -> DataFrame
     messages and is NULL for malformed ones.
     """
     text = decoded_text(value)
-    parsed = F.from_json(text, _text_schema(), {"mode": "PERMISSIVE",
-                                                "columnNameOfCorruptRecord": _CORRUPT})
-    staged = messages.select("*", text.alias("text"), parsed.alias("_p"))
-    checks = [F.col("_p").isNotNull(), F.col(f"_p.{_CORRUPT}").isNull(), F.col("_p.id").isNotNull()]
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _text_schema(), strict)
+    # The explode keeps later filters from being pushed below the parse, which would repeat it.
+    staged = (messages.select("*", text.alias("text"), F.explode_outer(F.array(parsed)).alias("_all"))
+              .withColumn("_p", F.when(F.size("_all") == 1, F.col("_all")[0]))
+              .withColumn("_id", F.when(F.schema_of_variant("_p.id") == "STRING", F.col("_p.id").cast("string"))))
+    checks = [F.col("_p").isNotNull(), F.col("_id").isNotNull()]
     typed = []
     for field, column, sql_type in _MESSAGE_FIELDS:
         raw = F.col(f"_p.{field}")
@@ -64,7 +67,7 @@ def parse_entry_messages(messages: DataFrame, value: str = "value") -> DataFrame
             checks.append(raw.isNull() | parse_json_time(raw).isNotNull())
             typed.append(parse_json_time(raw).alias(column))
         else:
-            typed.append(raw.alias(column))
+            typed.append((F.col("_id") if field == "id" else raw).alias(column))
     valid = checks[0]
     for c in checks[1:]:
         valid = valid & c
@@ -80,8 +83,8 @@ def parse_entry_messages(messages: DataFrame, value: str = "value") -> DataFrame
     reason = (F.when(valid, F.lit(None).cast("string"))
               .when(F.col(value).isNull(), F.lit("null value"))
               .when(F.trim(F.col("text")) == "", F.lit("empty value"))
-              .when(F.col("_p").isNull() | F.col(f"_p.{_CORRUPT}").isNotNull(), F.lit("unreadable json"))
-              .when(F.col("_p.id").isNull(), F.lit("missing id"))
+              .when(F.col("_p").isNull(), F.lit("unreadable json"))
+              .when(F.col("_id").isNull(), F.lit("missing id"))
               .when(~F.coalesce(long_ok, F.lit(False)), F.lit("bad long field"))
               .when(~F.coalesce(date_ok, F.lit(False)), F.lit("bad date field"))
               .otherwise(F.lit("unreadable json")))
@@ -154,7 +157,7 @@ def merge_entry_changes(base: DataFrame, parsed: DataFrame,
     """
     names = [n for n, _ in columns]
     latest = latest_per_id(valid_entries(parsed).select("timestamp", "partition", "offset", *names))
-    changed_ids = latest.select(F.col("id").alias("_changed"))
+    changed_ids = valid_entries(parsed, []).select(F.col("id").alias("_changed")).distinct()
     kept = base.select(*[F.col(n).cast(t).alias(n) for n, t in columns]).join(
         changed_ids, F.col("id") == F.col("_changed"), "left_anti")
     return kept.unionByName(latest.select(*names))

@@ -18,13 +18,3 @@ def counted(rows: DataFrame, metric: str = "recordCount") -> tuple[DataFrame, Ob
 def counted_stream(rows: DataFrame, name: str, metric: str = "recordCount") -> DataFrame:
     """Streaming form: the count of each micro-batch appears in the query progress."""
     return rows.observe(name, F.count(F.lit(1)).alias(metric))
-
-
-def stream_total(query, name: str, metric: str = "recordCount") -> int:
-    """Sum an observed metric over the progress reports a query still holds."""
-    total = 0
-    for progress in query.recentProgress:
-        observed = progress.observedMetrics.get(name) if progress.observedMetrics else None
-        if observed is not None:
-            total += int(observed[metric])
-    return total

@@ -20,15 +20,3 @@ def spread(rows: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if rows.rdd.getNumPartitions() >= target:
         return rows
     return rows.repartition(target)
-
-
-def partition_by_key(rows: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
-    """Bring equal keys into the same partition (a hash shuffle on ``keys``)."""
-    if partitions:
-        return rows.repartition(partitions, *keys)
-    return rows.repartition(*keys)
-
-
-def rebalance(rows: DataFrame, partitions: int) -> DataFrame:
-    """Spread rows round-robin over ``partitions`` tasks, for example index writers."""
-    return rows.repartition(partitions)

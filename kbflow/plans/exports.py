@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from kbflow.operators.exports import (export_entries, index_entries,
                                       publish_entries, read_back_json_lines)
 from kbflow.operators.records import search_documents
-from kbflow.operators.shards import prefix_shard
 from kbflow.schemas import document_columns
 from kbflow.session import new_run_folder, use_utc
 from kbflow.sinks.search_index import INDEX_TIMESTAMP_FORMAT
@@ -19,17 +18,6 @@ OUTPUT_TOPIC = "kb-entries-export"
 ROLLING_FILE_RECORDS = 100_000
 
 
-def _sharded_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The catalogue table with each row's key-prefix shard.
-
-    A lake table is already read in file splits, so the shard is a label
-    here; reading from a database uses the same shards as JDBC predicates
-    (:func:`kbflow.sources.jdbc.prefix_scan`).
-    """
-    entries = read_table(spark, tables_dir, "kb_entries")
-    return entries.withColumn("_shard", prefix_shard("id"))
-
-
 def entry_snapshot_to_json_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace a folder's JSON-lines snapshot of the whole catalogue table."""
     use_utc(spark)
@@ -56,19 +44,23 @@ def entry_table_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prefix_sharded_entries_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the catalogue read in key-prefix shards as JSON lines appended to part files."""
+    """Export the catalogue as JSON lines appended to part files.
+
+    A lake table is read in file splits; from a database the same export reads
+    key-prefix shards (:func:`kbflow.sources.jdbc.prefix_scan`).
+    """
     use_utc(spark)
     out = new_run_folder(spark, "sharded-files") + "/entries"
-    export_entries(_sharded_entries(spark, tables_dir), out, mode="append",
+    export_entries(read_table(spark, tables_dir, "kb_entries"), out, mode="append",
                    max_records_per_file=ROLLING_FILE_RECORDS)
     return read_back_json_lines(spark, out)
 
 
 def prefix_sharded_entries_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the catalogue read in key-prefix shards as keyless JSON messages."""
+    """Publish the catalogue as keyless JSON messages; a database is read in key-prefix shards."""
     use_utc(spark)
     topic = FolderTopic(new_run_folder(spark, "sharded-topic") + "/topic", OUTPUT_TOPIC)
-    publish_entries(_sharded_entries(spark, tables_dir), topic)
+    publish_entries(read_table(spark, tables_dir, "kb_entries"), topic)
     return topic.read(spark).select("key", "value")
 
 
@@ -82,7 +74,7 @@ def entry_table_to_search_index(spark: SparkSession, tables_dir: str, batch_size
     """Index the whole catalogue in bounded requests; returns the documents the index received."""
     use_utc(spark)
     folder = new_run_folder(spark, "search-index") + "/requests"
-    entries = _sharded_entries(spark, tables_dir).drop("_shard")
+    entries = read_table(spark, tables_dir, "kb_entries")
     index_entries(entries, {"transport": "folder", "folder": folder, "run": "entries"},
                   batch_size=batch_size)
     return _read_index_folder(spark, folder, search_documents(entries))

@@ -58,7 +58,7 @@ def topic_entry_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
                              F.when(F.col("status") == "malformed", F.col("value")).alias("value"),
                              "status")
     verdicts.write.partitionBy("status").parquet(out)
-    return spark.read.parquet(out).select("topic", "partition", "offset", "status", "id")
+    return spark.read.schema(verdicts.schema).parquet(out).select("topic", "partition", "offset", "status", "id")
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,7 +62,14 @@ def shared_root(spark: SparkSession) -> str:
                 "jobs keep checkpoints and run output there")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="kbflow-checkpoints-"))
         root = sc.getCheckpointDir()
-    return root.rstrip("/")
+    return qualified(spark, root.rstrip("/"))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that Python workers and Spark open the same place."""
+    fs, jpath = _fs(spark, path)
+    full = str(fs.makeQualified(jpath).toString())
+    return "file://" + full[len("file:"):] if full.startswith("file:/") and not full.startswith("file://") else full
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kbflow.schemas import TOPIC_RECORD_SCHEMA
+from kbflow.session import path_exists
 from kbflow.sources.tables import stream_path
 
 _MESSAGE_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 
 
+#: Offsets that one micro-batch may use per partition.
+_ROWS = 1 << 33
+
+
 @dataclass
 class KafkaTopic:
     """A Kafka topic; ``options`` go to the client with a ``kafka.`` prefix."""
@@ -73,21 +78,26 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", max_per_trigger)
         return reader.parquet(stream_path(spark, self.path)).where(F.col("topic") == self.topic)
 
-    def _as_messages(self, messages: DataFrame) -> DataFrame:
+    def _as_messages(self, messages: DataFrame, first: int) -> DataFrame:
         return messages.select(
             F.lit(self.topic).alias("topic"),
             F.spark_partition_id().alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
+            # The lower 33 bits number the rows of a partition.
+            (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROWS - 1)) + first).alias("offset"),
             F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
             F.current_timestamp().alias("timestamp"))
 
     def write(self, messages: DataFrame) -> None:
-        self._as_messages(messages).write.mode("append").parquet(self.path)
+        """Append messages after those that the folder holds; one writer at a time."""
+        spark = messages.sparkSession
+        last = (spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(self.path).agg(F.max("offset")).first()[0]
+                if path_exists(spark, self.path) else None)
+        self._as_messages(messages, 0 if last is None else last + 1).write.mode("append").parquet(self.path)
 
     def write_stream(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None):
         """Append each micro-batch; like a broker, a replayed batch may publish twice."""
         def write(batch: DataFrame, batch_id: int) -> None:
-            self._as_messages(batch).write.mode("append").parquet(self.path)
+            self._as_messages(batch, batch_id * _ROWS).write.mode("append").parquet(self.path)
         return (messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": "1 second"})).start())
 

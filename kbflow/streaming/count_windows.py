@@ -21,13 +21,8 @@ from kbflow.session import ship_package
 STATE_SCHEMA = "filled long, emitted long, psum double, phas boolean, pts long"
 
 
-def _cutter(key: str, n: int, order: list[str], ts: str | None, value: str | None,
-            idle_timeout_ms: int | None):
+def _cutter(key: str, n: int, order: list[str], ts: str | None, value: str | None):
     def cut(key_values: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            # An idle key's open window can never be emitted; forget it.
-            state.remove()
-            return
         filled, emitted, psum, phas, pts = state.get if state.exists else (0, 0, 0.0, False, None)
         pdf = pd.concat(list(batches), ignore_index=True)
         if order:
@@ -62,8 +57,6 @@ def _cutter(key: str, n: int, order: list[str], ts: str | None, value: str | Non
             psum, phas, pts = 0.0, False, None
         state.update((int(new_filled), int(emitted + complete), float(psum), bool(phas),
                       None if pts is None else int(pts)))
-        if idle_timeout_ms:
-            state.setTimeoutDuration(idle_timeout_ms)
         if not rows:
             return
         out = pd.DataFrame(rows, columns=["window_no", "total", "last"])
@@ -79,15 +72,11 @@ def _cutter(key: str, n: int, order: list[str], ts: str | None, value: str | Non
 
 
 def count_window_stream(rows: DataFrame, key: str, n: int, order: list[str] | None = None,
-                        ts: str | None = None, value: str | None = None,
-                        idle_timeout_ms: int | None = None) -> DataFrame:
+                        ts: str | None = None, value: str | None = None) -> DataFrame:
     """``(key, window_no, count[, last_ts][, total])`` for every n rows of a key.
 
-    An incomplete window stays in state and is never emitted.  With
-    ``idle_timeout_ms`` a key that receives nothing for that long (processing
-    time) is dropped from state, and its window numbering restarts if it
-    returns; it relies on processing-time triggers (not ``availableNow``).
-    Use append output mode.
+    An incomplete window stays in state until its key has filled it.  Use
+    append output mode.
     """
     ship_package(rows.sparkSession)
     key_type = rows.schema[key].dataType
@@ -98,5 +87,5 @@ def count_window_stream(rows: DataFrame, key: str, n: int, order: list[str] | No
     if value:
         fields.append(T.StructField("total", T.DoubleType()))
     return rows.where(rows[key].isNotNull()).groupBy(key).applyInPandasWithState(
-        _cutter(key, n, order or [], ts, value, idle_timeout_ms), T.StructType(fields), STATE_SCHEMA,
-        "append", GroupStateTimeout.ProcessingTimeTimeout if idle_timeout_ms else GroupStateTimeout.NoTimeout)
+        _cutter(key, n, order or [], ts, value), T.StructType(fields), STATE_SCHEMA,
+        "append", GroupStateTimeout.NoTimeout)

@@ -24,9 +24,20 @@ def fetch_stream(requests: DataFrame, entries: DataFrame, out: str, checkpoint:
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
+def covering_prefixes(prefixes: list[str]) -> list[str]:
+    """The prefixes that extend no other one; together they match the same keys, each once."""
+    kept: list[str] = []
+    for prefix in sorted(set(prefixes)):
+        if not kept or not prefix.startswith(kept[-1]):
+            kept.append(prefix)
+    return kept
+
+
 def fetch_stream_from_database(spark, requests: DataFrame, source, out: str, checkpoint: str,
                                prefix: str = "id_prefix", key: str = "id", trigger: dict | None = None):
-    """Like :func:`fetch_stream`, querying the database once per distinct prefix of each batch.
+    """Like :func:`fetch_stream`, querying the database once per prefix of each batch.
+
+    A prefix that extends another one is covered by it, so no row is read twice.
 
     Only the batch's distinct prefixes (SQL text) reach the driver; each
     becomes one JDBC partition with the source's timeout and fetch size, and
@@ -36,7 +47,7 @@ def fetch_stream_from_database(spark, requests: DataFrame, source, out: str, che
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         prefixes = [r[0] for r in batch.select(prefix).where(F.col(prefix).isNotNull()).distinct().collect()]
-        rows = prefix_fetch(spark, source, prefixes, key=key)
+        rows = prefix_fetch(spark, source, covering_prefixes(prefixes), key=key)
         (fetch_by_prefix(batch, rows, prefix=prefix, key=key).withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("append").parquet(out))
     return (requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)

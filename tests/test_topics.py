@@ -174,3 +174,32 @@ def test_change_audit(spark, request, which):
     want = {i: (len(v), len(v) - len({x for x, _ in v}), min(t for _, t in v), max(t for _, t in v))
             for i, v in seen.items()}
     assert got == want
+
+
+@pytest.mark.parametrize("value, status", [  # messages made up for the test
+    ('{"id":"a"}', "ok"), (' {"id":"a"} ', "ok"), ('{"id":5}', "malformed"), ('{"id":true}', "malformed"),
+    ('{"id":{"x":1}}', "malformed"), ('{"id":"a"} trailing', "malformed"), ('{"id":"a"}{"id":"b"}', "malformed"),
+    ("{'id':'a'}", "malformed"), ('{"id":"a"},{"id":"b"}', "malformed"), ("", "malformed"), ("{}", "malformed"),
+])
+def test_only_one_object_with_a_string_id_is_valid(spark, value, status):
+    from kbflow.operators.messages import parse_entry_messages
+    parsed = parse_entry_messages(spark.createDataFrame([(bytearray(value.encode()),)], "value binary"))
+    assert parsed.first()["status"] == status
+
+
+def test_filters_do_not_repeat_the_parse(spark, sf001):
+    plan = topics.topic_search_documents(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") + plan.count("jsontostructs") <= 1
+
+
+def test_folder_topic_offsets_stay_unique(spark, scratch):
+    from kbflow.sources.topics import FolderTopic, keyless_utf8
+    topic = FolderTopic(f"{scratch}/topic", "t")
+    for _ in range(2):
+        topic.write(keyless_utf8(spark.createDataFrame([("x",), ("y",)], "value string")))
+    assert topic.read(spark).select("partition", "offset").distinct().count() == 4
+
+
+def test_nested_prefixes_are_covered_once():
+    from kbflow.streaming.fetch import covering_prefixes
+    assert covering_prefixes(["ab", "a", "b1", "b", "c1", "c2", "c1"]) == ["a", "b", "c1", "c2"]
