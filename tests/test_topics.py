@@ -189,7 +189,7 @@ def test_only_one_object_with_a_string_id_is_valid(spark, value, status):
 
 def test_filters_do_not_repeat_the_parse(spark, sf001):
     plan = topics.topic_search_documents(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") + plan.count("jsontostructs") <= 1
+    assert plan.count("from_json(") == 1
 
 
 def test_folder_topic_offsets_stay_unique(spark, scratch):
