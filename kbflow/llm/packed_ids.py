@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kbflow.llm.shared import keep
-from kbflow.llm.tokens import WordTokenizer, text_values
+from kbflow.llm.tokens import text_values, worker_tokenizer
 from kbflow.llm.words import slices
 from kbflow.session import new_run_folder, ship_package
 
@@ -115,10 +115,12 @@ def write_packed(file: BinaryIO, documents: Iterator[tuple[int | None, bytes]],
 
 
 def _write_files(folder: str, tokenizer: str, end_id: int):
+    job = uuid.uuid4().hex
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         part = TaskContext.get().partitionId()
-        encoder = WordTokenizer(tokenizer)
+        encoder = worker_tokenizer(tokenizer, job)
         width = max(encoder.vocabulary_size - 1, end_id, 1).bit_length()
         end = np.array([end_id], "<u4").tobytes()
 

@@ -10,6 +10,7 @@ longer joins anything.  No task takes more than a set number of items.
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kbflow.llm.shared import keep
-from kbflow.llm.tokens import WordTokenizer, text_values
+from kbflow.llm.tokens import text_values, worker_tokenizer
 from kbflow.llm.words import slices
 from kbflow.session import ship_package
 
@@ -28,8 +29,10 @@ _BIN = f"sequence_id bigint, length bigint, done boolean, members array<{_MEMBER
 
 
 def _pieces(tokenizer: str, end_id: int, capacity: int):
+    job = uuid.uuid4().hex
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = worker_tokenizer(tokenizer, job)
         end = np.array([end_id], "<u4").tobytes()
         for batch in slices(batches, "text"):
             rows, pieces, starts, lengths, sums = [], [], [], [], []

@@ -1,14 +1,15 @@
-"""Token ids of whole texts, with each distinct word encoded once per task."""
+"""Token ids of whole texts, with each distinct word encoded once per Python worker and job."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-#: Words a task remembers before it starts over; bounds the memory of the cache.
-CACHED_WORDS = 400_000
+#: Words a worker remembers before it starts over; bounds the cache to about 250 MB.
+CACHED_WORDS = 1_500_000
 
 _SIGNS = b".,!?;:*#$%&|"
 
@@ -76,6 +77,17 @@ class WordTokenizer:
         return b"".join(map(known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str, job: str) -> WordTokenizer:
+    """The tokenizer that the tasks of ``job`` share within this process.
+
+    Spark reuses its Python workers, so a task finds the words that earlier
+    tasks of the same job have encoded there.  Another job starts afresh: its
+    cost does not depend on what ran before.
+    """
+    return WordTokenizer(path)
+
+
 def text_values(column: pa.Array) -> Iterator[str | None]:
     """The texts of a column one at a time."""
     return (value.as_py() for value in column)
