@@ -32,9 +32,12 @@ def table_snapshot_to_files(entries: DataFrame, folder: str) -> int:
 
 
 def query_to_files(spark: SparkSession, source: JdbcTable, query_condition: str | None,
-                   columns: list[str], fields: str, folder: str) -> int:
-    """Run a conditional query, name two or more result columns from ``fields``, write JSON lines."""
-    rows = conditional_scan(spark, source, query_condition).select(*columns)
+                   columns: list[str], fields: str, folder: str, query: str | None = None) -> int:
+    """Run a conditional query, name two or more result columns from ``fields``, write JSON lines.
+
+    ``query`` replaces the conditional query with any SQL that the database takes.
+    """
+    rows = conditional_scan(spark, source, query_condition, query).select(*columns)
     return export_json_lines(named_fields_json(rows, fields), folder, mode="replace")
 
 

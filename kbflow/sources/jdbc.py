@@ -54,10 +54,17 @@ def conditional_query(table: str, condition: str | None = None) -> str:
     return sql
 
 
-def conditional_scan(spark: SparkSession, source: JdbcTable, condition: str | None = None) -> DataFrame:
-    """All columns of the table, filtered by an optional SQL condition; one split."""
+def conditional_scan(spark: SparkSession, source: JdbcTable, condition: str | None = None,
+                     query: str | None = None) -> DataFrame:
+    """All columns of the table, filtered by an optional SQL condition; one split.
+
+    ``query`` is run as written instead, for example a join or an aggregate
+    in the database's own SQL.
+    """
+    if query and condition:
+        raise ValueError("give a condition on the table or a whole query, not both")
     return (spark.read.format("jdbc").option("url", source.url)
-            .option("query", conditional_query(source.table, condition))
+            .option("query", query or conditional_query(source.table, condition))
             .options(**source.properties()).load())
 
 
@@ -105,17 +112,20 @@ def parallel_scan(spark: SparkSession, source: JdbcTable, column: str, lower: in
 
 
 def page_bounds_query(table: str, key: str, pages: int) -> str:
-    """SQL for the first key of every page but the first, by ``ntile`` over the key order."""
-    return (f"SELECT MIN({key}) AS first_key FROM (SELECT {key}, NTILE({pages}) OVER "
+    """SQL for number and first key of every page but the first, by ``ntile`` over the key order."""
+    return (f"SELECT page, MIN({key}) AS first_key FROM (SELECT {key}, NTILE({pages}) OVER "
             f"(ORDER BY {key}) AS page FROM {table}) t GROUP BY page HAVING page > 1")
 
 
 def page_predicates(key: str, first_keys: list[str]) -> list[str]:
-    """Key-range predicates between consecutive page boundaries."""
-    bounds = sorted(first_keys)
+    """Key-range predicates between consecutive page boundaries.
+
+    ``first_keys`` come in page order, which is the database's order of keys;
+    Python may sort them differently.
+    """
     preds = []
     lower = None
-    for b in bounds + [None]:
+    for b in [*first_keys, None]:
         parts = []
         if lower is not None:
             parts.append(f"{key} >= {quote_literal(lower)}")
@@ -135,7 +145,7 @@ def balanced_page_scan(spark: SparkSession, source: JdbcTable, key: str, pages:
     bounds = (spark.read.format("jdbc").option("url", source.url)
               .option("query", page_bounds_query(source.table, key, pages))
               .options(**source.properties()).load().collect())
-    preds = page_predicates(key, [r[0] for r in bounds])
+    preds = page_predicates(key, [first for _, first in sorted(bounds, key=lambda row: int(row[0]))])
     df = spark.read.jdbc(source.url, source.table, predicates=preds, properties=source.properties())
     return _bounded(df, source.max_connections)
 

@@ -42,7 +42,7 @@ def test_like_prefix_is_literal(spark, keys, prefix):
        cuts=st.lists(st.text(KEY_CHARS, min_size=1, max_size=3), max_size=4, unique=True))
 def test_page_predicates_partition_the_keys(spark, keys, cuts):
     df = spark.createDataFrame([(k,) for k in keys], "id string")
-    preds = page_predicates("id", cuts)
+    preds = page_predicates("id", sorted(cuts))
     counts = [df.where(F.expr(p)).count() for p in preds]
     assert sum(counts) == len(keys)
 

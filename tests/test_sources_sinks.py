@@ -1,12 +1,14 @@
 import json
 import os
+from unittest.mock import MagicMock, call
 
+import pytest
 from pyspark.sql import functions as F
 
 from kbflow.sinks.files import read_current_version, write_table_version
 from kbflow.sinks.search_index import send_documents
-from kbflow.sources.jdbc import (conditional_query, like_prefix, page_predicates,
-                                 prefix_shard_predicates)
+from kbflow.sources.jdbc import (JdbcTable, balanced_page_scan, conditional_query, conditional_scan,
+                                 like_prefix, page_predicates, prefix_shard_predicates)
 
 
 def test_prefix_predicates_cover_all_prefixes_and_the_rest():
@@ -28,6 +30,31 @@ def test_page_predicates_and_conditions():
     assert conditional_query("t", "a > 0") == "SELECT * FROM t WHERE a > 0"
 
 
+def _fake_session():
+    """A stand-in for a session, as no database is at hand: it records what the reader is given."""
+    session = MagicMock()
+    reader = session.read.format.return_value
+    reader.option.return_value = reader.options.return_value = reader
+    return session, reader
+
+
+def test_query_scan_takes_any_sql():
+    session, reader = _fake_session()
+    sql = "SELECT a, COUNT(*) AS n FROM t JOIN u USING (id) GROUP BY a"
+    conditional_scan(session, JdbcTable("jdbc:x", "t"), query=sql)
+    assert call("query", sql) in reader.option.call_args_list
+    with pytest.raises(ValueError):
+        conditional_scan(session, JdbcTable("jdbc:x", "t"), "a > 0", sql)
+
+
+def test_pages_follow_the_order_of_the_database():
+    session, reader = _fake_session()
+    reader.load.return_value.collect.return_value = [(3, "B1"), (2, "a1")]  # a database that ignores case
+    session.read.jdbc.return_value.rdd.getNumPartitions.return_value = 3
+    balanced_page_scan(session, JdbcTable("jdbc:x", "t"), "id", 3)
+    assert session.read.jdbc.call_args.kwargs["predicates"] == ["id < 'a1'", "id >= 'a1' AND id < 'B1'", "id >= 'B1'"]
+
+
 def test_index_requests_of_bounded_size(spark, scratch):
     docs = spark.createDataFrame([(f"d{i}", i) for i in range(5)], "no string, n bigint").coalesce(1)
     folder = os.path.join(scratch, "index")
