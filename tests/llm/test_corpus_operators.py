@@ -142,6 +142,20 @@ def test_perplexity_band_rejects_noise_and_monotony(spark):
     assert sum(kept.values()) >= 198
 
 
+def test_word_pairs_tell_junk_of_ordinary_syllables(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice(WORDS) for _ in range(120)) for _ in range(200)]
+    junk = [" ".join("".join(rng.choice(WORDS) for _ in range(3)) for _ in range(120)) for _ in range(2)]
+    table = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts + junk)],
+                                  "doc_id bigint, text string, lang string")
+    good = table.filter("doc_id < 200").select("doc_id")
+    found = {r.doc_id: r for r in quality_rules(table, good).collect()}
+    assert not found[200].kept and not found[201].kept
+    assert sum(r.kept for r in found.values()) >= 196  # of 200 good ones, at most 1 % on either side is lost
+    # Pairs joined with the documents count as much as those that tasks hold.
+    assert {r.doc_id: r for r in quality_rules(table, good, frequent=100).collect()} == found
+
+
 def test_mix_meets_targets(documents, nothing):
     plan = plan_mix(documents, queries.SOURCE_SCHEDULES).collect()
     assert len(plan) == documents.count()
