@@ -77,9 +77,21 @@ def document_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
             .orderBy(F.get("positions", F.lit(0)).asc_nulls_last()))
 
 
+#: Shares of the good documents that the perplexity bands may leave out.  Most
+#: junk repeats itself and lies close below the good documents; noise lies far above.
+QUALITY_BOUNDS = {"max_below": 0.04, "max_above": 0.002}
+
+
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents labelled good; a fifth of the labelled ones is held out."""
+    return (read_table(spark, tables_dir, "labels").filter((F.col("quality") == 1) & (_remainder(5) != 0))
+            .select("doc_id"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, perplexity and verdict of every document."""
-    return quality_rules(read_table(spark, tables_dir, "documents"))
+    return quality_rules(read_table(spark, tables_dir, "documents"), good_documents(spark, tables_dir),
+                         **QUALITY_BOUNDS)
 
 
 def _remainder(parts: int) -> Column:

@@ -156,6 +156,17 @@ def test_word_pairs_tell_junk_of_ordinary_syllables(spark):
     assert {r.doc_id: r for r in quality_rules(table, good, frequent=100).collect()} == found
 
 
+def test_bands_keep_their_bound_among_much_junk(spark):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choice(WORDS) for _ in range(120)) for _ in range(200)]
+    texts += [" ### ".join(rng.sample(WORDS, 60)) for _ in range(60)]
+    table = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    found = quality_rules(table, table.filter("doc_id < 200").select("doc_id"), **queries.QUALITY_BOUNDS).collect()
+    assert not any(r.base_failed for r in found)
+    assert not any(r.kept for r in found if r.doc_id >= 200)
+    assert sum(not r.kept for r in found if r.doc_id < 200) <= 200 * sum(queries.QUALITY_BOUNDS.values())
+
+
 def test_mix_meets_targets(documents, nothing):
     plan = plan_mix(documents, queries.SOURCE_SCHEDULES).collect()
     assert len(plan) == documents.count()
