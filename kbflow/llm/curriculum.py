@@ -79,6 +79,20 @@ def source_targets(sizes: DataFrame, schedules: Sequence[Schedule], max_repeats:
         "source", "source_size", F.least("most", F.col("weight") * F.col("first.level")).alias("target"), "kind")
 
 
+def _words_before(rows: DataFrame, words: Column, name: str) -> DataFrame:
+    """``rows`` with the sum of ``words`` before each one in the fixed order of its source, as ``name``."""
+    sliced = rows.withColumn("_words", words).withColumn("_slice", F.pmod(F.xxhash64("row_key"), F.lit(SLICES)))
+    earlier = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sliced.groupBy("source", "_slice").agg(F.sum("_words").alias("_sum"))
+               .select(F.col("source").alias("_s"), F.col("_slice").alias("_p"),
+                       F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset")))
+    within = (Window.partitionBy("source", "_slice").orderBy("row_key", "row_number")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (sliced.withColumn("_inner", F.coalesce(F.sum("_words").over(within), F.lit(0)))
+            .join(offsets, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_slice") == F.col("_p")))
+            .select(*rows.columns, (F.col("_offset") + F.col("_inner")).alias(name)))
+
+
 def plan_mix(docs: DataFrame, schedules: Sequence[Schedule], max_repeats: int = 3) -> DataFrame:
     """How often each document is taken and where in training.
 
@@ -86,8 +100,8 @@ def plan_mix(docs: DataFrame, schedules: Sequence[Schedule], max_repeats: int =
     row: ``doc_id, size`` (words), ``source_size, target`` (words of its
     source), ``copies, taken`` (words), ``positions`` (training progress of
     each copy, ascending), and ``row_key, row_number``, which tell equal rows
-    apart.  Documents are taken whole; what is missing to a source's target
-    is then filled with the largest documents that still fit.
+    apart.  Documents are taken whole: those that would exceed a source's
+    target are passed over, until no other document fits what is missing.
 
     A null text has no words and is never taken; a null source is a source.
     The same table always gives the same plan.
@@ -101,40 +115,34 @@ def plan_mix(docs: DataFrame, schedules: Sequence[Schedule], max_repeats: int =
     targets = keep(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                                   schedules, max_repeats), "targets")
 
-    # Words before each document in the fixed order of its source.
-    sliced = sized.withColumn("slice", F.pmod(F.xxhash64("row_key"), F.lit(SLICES)))
-    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (sliced.groupBy("source", "slice").agg(F.sum("size").alias("words"))
-               .select(F.col("source").alias("s"), F.col("slice").alias("p"),
-                       F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset")))
-    within = (Window.partitionBy("source", "slice").orderBy("row_key", "row_number")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    placed = (sliced.withColumn("inner", F.coalesce(F.sum("size").over(within), F.lit(0)))
-              .join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("p")))
-              .withColumn("before", F.col("offset") + F.col("inner")).drop("s", "p", "offset", "inner", "slice"))
-    placed = placed.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    placed = (placed.withColumn("rounds", F.when(F.col("source_size") > 0, F.floor(
-                  F.col("target") / F.col("source_size") + 1e-9)).otherwise(0))
-              .withColumn("rest", F.greatest(F.col("target") - F.col("rounds") * F.col("source_size"), F.lit(0.0)))
-              .withColumn("extra", (F.col("size") > 0) & (F.col("before") + F.col("size") <= F.col("rest"))))
-    for _ in range(3):
-        placed = keep(placed, "placed")
-        missing = placed.groupBy(F.col("source").alias("s")).agg(
-            (F.first("rest") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("missing"))
-        fits = (placed.join(missing, F.col("source").eqNullSafe(F.col("s")))
-                .filter(~F.col("extra") & (F.col("size") > 0) & (F.col("size") <= F.col("missing")))
-                .groupBy("s").agg(F.max(F.struct("size", "before")).alias("fit"))
-                .select("s", F.col("fit.before").alias("chosen")))
-        placed = (placed.join(fits, F.col("source").eqNullSafe(F.col("s")), "left")
-                  .withColumn("extra", F.col("extra") | F.coalesce(
-                      (F.col("before") == F.col("chosen")) & (F.col("size") > 0), F.lit(False)))
-                  .drop("s", "chosen"))
+    placed = _words_before(sized, F.col("size"), "before").join(
+        targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    placed = keep(placed.withColumn("rounds", F.when(F.col("source_size") > 0, F.floor(
+                      F.col("target") / F.col("source_size") + 1e-9)).otherwise(0))
+                  .withColumn("rest", F.greatest(F.col("target") - F.col("rounds") * F.col("source_size"), F.lit(0.0))),
+                  "placed")
+
+    # Each pass takes at least the first document that fits in each source.
+    left = placed.select("source", "size", "row_key", "row_number", F.col("rest").alias("missing"))
+    extra = left.limit(0)
+    while True:
+        fitting = keep(_words_before(left.filter("size > 0 and size <= missing"), F.col("size"), "ahead"), "fitting")
+        if fitting.isEmpty():
+            break
+        fits = F.col("ahead") + F.col("size") <= F.col("missing")
+        extra = extra.union(fitting.filter(fits).drop("ahead"))
+        words = fitting.filter(fits).groupBy(F.col("source").alias("s")).agg(F.sum("size").alias("words"))
+        left = (fitting.filter(~fits).join(words, F.col("source").eqNullSafe(F.col("s")))
+                .select("source", "size", "row_key", "row_number", (F.col("missing") - F.col("words")).alias("missing")))
+    extra = extra.select("row_key", "row_number", F.lit(True).alias("extra"))
+    placed = placed.join(extra, ["row_key", "row_number"], "left").withColumn("extra", F.coalesce("extra", F.lit(False)))
+    placed = _words_before(placed, F.when(F.col("extra"), F.col("size")).otherwise(0), "extra_before")
     placed = placed.withColumn("copies", F.when(
         F.col("size") > 0, F.col("rounds") + F.col("extra").cast("int")).otherwise(0).cast("int"))
 
     def position(copy: Column) -> Column:
         reached = copy * F.col("source_size") + F.when(
-            copy < F.col("rounds"), F.col("before")).otherwise(F.least("before", "rest"))
+            copy < F.col("rounds"), F.col("before")).otherwise(F.col("extra_before"))
         return _progress(reached / F.col("target"), F.col("kind"), schedules)
 
     copies = F.filter(F.array(*[F.lit(i) for i in range(max_repeats)]), lambda i: i < F.col("copies"))

@@ -167,6 +167,20 @@ def test_bands_keep_their_bound_among_much_junk(spark):
     assert sum(not r.kept for r in found if r.doc_id < 200) <= 200 * sum(queries.QUALITY_BOUNDS.values())
 
 
+def test_mix_fills_sources_with_a_very_long_document(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(["ba"] * (1500 if i < 12 else rng.randint(5, 40))), f"s{i % 12:02}") for i in range(1800)]
+    plan = plan_mix(spark.createDataFrame(rows, "doc_id bigint, text string, source string"),
+                    queries.SOURCE_SCHEDULES).collect()
+    for source in range(12):
+        own = [r for r in plan if r.doc_id % 12 == source]
+        missing = own[0].target - sum(r.taken for r in own)
+        rounds = int(own[0].target / own[0].source_size + 1e-9)
+        assert missing > -1e-6 and all(r.size > missing for r in own if r.copies == rounds)
+        last = [r.positions[-1] for r in own if r.copies > rounds]
+        assert len(set(last)) == len(last)  # what fills a source is spread over training
+
+
 def test_mix_meets_targets(documents, nothing):
     plan = plan_mix(documents, queries.SOURCE_SCHEDULES).collect()
     assert len(plan) == documents.count()
