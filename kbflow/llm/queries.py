@@ -77,9 +77,8 @@ def document_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
             .orderBy(F.get("positions", F.lit(0)).asc_nulls_last()))
 
 
-#: Shares of the good documents that the perplexity bands may leave out.  Most
-#: junk repeats itself and lies close below the good documents; noise lies far above.
-QUALITY_BOUNDS = {"max_below": 0.04, "max_above": 0.002}
+#: Shares of the good documents that the perplexity bands may leave out.
+QUALITY_BOUNDS = {"max_below": 0.002, "max_above": 0.01}
 
 
 def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

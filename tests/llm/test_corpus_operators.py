@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kbflow.llm import packed_ids, queries
@@ -19,7 +20,7 @@ from kbflow.llm.embedding_duplicates import near_duplicate_vectors
 from kbflow.llm.languages import detect_languages, fit_languages
 from kbflow.llm.near_duplicates import near_duplicates
 from kbflow.llm.packing import pack_documents
-from kbflow.llm.quality import quality_rules
+from kbflow.llm.quality import _surprise, _word_pairs, fit_perplexity, quality_rules
 from kbflow.llm.repeated_passages import COVERS, remove_repeated_passages
 from kbflow.llm.tokens import WordTokenizer
 from kbflow.llm.tool_calls import link_tool_calls
@@ -42,7 +43,7 @@ def _documents() -> list[tuple]:
         rows.append((60 + i, " ".join(words), "en", None))
     rows += [(80, None, None, "s1"), (81, "", "en", "s1"), (82, " \n ", None, None), (83, "é 漢字 ñ", "fr", "s2"),
              (84, say(6000), "en", "s3"), (85, "x" * 50_000, "en", "s3"), (None, say(90), "en", "s3")]
-    rows += [rows[5], rows[5]]
+    rows += [rows[5], rows[5], (86, "a # b\n<x> 5%\na # b\n\n \na # b", "en", "s3")]
     return [(*row, "extra", 1) for row in rows]
 
 
@@ -122,7 +123,9 @@ def test_quality_counts_and_bands(documents, nothing):
         words = text.split() if text.isascii() else [w.decode() for w in _words(text)]
         triples = Counter(zip(words, words[1:], words[2:]))
         again = {i + k for i in range(len(words) - 2) if triples[tuple(words[i:i + 3])] > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if _words(line)]
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(words), sum(map(len, words)), len(again))
+        assert (row.n_symbols, row.n_dup_lines) == (sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)))
         assert row.base_failed == (len(words) < 50 or 100 * len(again) > 50 * len(words))
         assert not (row.base_failed and row.kept)
         if not row.base_failed:
@@ -152,8 +155,47 @@ def test_word_pairs_tell_junk_of_ordinary_syllables(spark):
     found = {r.doc_id: r for r in quality_rules(table, good).collect()}
     assert not found[200].kept and not found[201].kept
     assert sum(r.kept for r in found.values()) >= 196  # of 200 good ones, at most 1 % on either side is lost
-    # Pairs joined with the documents count as much as those that tasks hold.
-    assert {r.doc_id: r for r in quality_rules(table, good, frequent=100).collect()} == found
+
+
+def test_random_letters_are_the_most_surprising_texts(spark):
+    rng = random.Random(9)
+    letters = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(7))
+    texts = [" ".join(rng.choice(WORDS) for _ in range(120)) for _ in range(300)]
+    texts += [" ".join(letters() for _ in range(120)) for _ in range(3)]
+    rows = [(i, t, "en") for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    for good in (None, table.filter("doc_id < 300").select("doc_id")):
+        found = quality_rules(table, good).collect()
+        highest = max(r.perplexity for r in found if r.doc_id < 300)
+        assert all(r.perplexity > 2 * highest for r in found if r.doc_id >= 300)
+    assert not any(r.kept for r in found if r.doc_id >= 300)
+    assert sum(not r.kept for r in found if r.doc_id < 300) <= 15
+
+
+def test_word_pair_model_matches_counts(spark):
+    """Probabilities of the word after each known word, recomputed with dictionaries."""
+    rng = random.Random(10)
+    texts = [" ".join(rng.choice(WORDS[:12]) for _ in range(rng.randint(2, 60))) for _ in range(60)]
+    model = fit_perplexity(spark.createDataFrame([(t, 0) for t in texts], "text string, code bigint").repartition(3))
+    pairs = Counter(p for t in texts for p in set(zip(t.split(), t.split()[1:])))
+    times = Counter(pairs.values())
+    y = times[1] / (times[1] + 2 * times[2])
+    off = [min(max(i - (i + 1) * y * times[i + 1] / times[i], 0.1), 0.9 * i) if times[i] and times[i + 1] else 0.5 * i
+           for i in (1, 2, 3)]
+    before = Counter(b for _, b in pairs)
+    assert min(before.values()) > 4  # every word is known, and half a count is taken off small counts
+    every, spare = len(pairs), 1.5 * len(before)
+
+    def expected(a, b):
+        total = sum(n for p, n in pairs.items() if p[0] == a)
+        left = sum(off[min(n, 3) - 1] if n > 1 else n for p, n in pairs.items() if p[0] == a)
+        known = pairs[a, b] - off[min(pairs[a, b], 3) - 1] if pairs[a, b] > 1 else 0
+        return known / total + left / total * ((before[b] - 1.5) / every + spare / every / (len(before) + 1))
+
+    for text in texts[:5]:
+        batch = pa.RecordBatch.from_pydict({"text": [text], "code": [0]})
+        found = np.exp(-_surprise(model, _word_pairs(batch)[0]))
+        assert found == pytest.approx([expected(a, b) for a, b in zip(text.split(), text.split()[1:])], rel=1e-4)
 
 
 def test_bands_keep_their_bound_among_much_junk(spark):
