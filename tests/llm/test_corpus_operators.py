@@ -175,7 +175,7 @@ def test_random_letters_are_the_most_surprising_texts(spark):
 def test_word_pair_model_matches_counts(spark):
     """Probabilities of the word after each known word, recomputed with dictionaries."""
     rng = random.Random(10)
-    texts = [" ".join(rng.choice(WORDS[:12]) for _ in range(rng.randint(2, 60))) for _ in range(60)]
+    texts = [" ".join(rng.choice(WORDS[:30]) for _ in range(rng.randint(2, 60))) for _ in range(60)]
     model = fit_perplexity(spark.createDataFrame([(t, 0) for t in texts], "text string, code bigint").repartition(3))
     pairs = Counter(p for t in texts for p in set(zip(t.split(), t.split()[1:])))
     times = Counter(pairs.values())
