@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kbflow.llm.contamination import find_contamination
 from kbflow.llm.curriculum import plan_mix
 from kbflow.llm.embedding_duplicates import near_duplicate_vectors
+from kbflow.llm.fill_in_middle import fill_in_middle, original_text
 from kbflow.llm.languages import detect_languages, fit_languages
 from kbflow.llm.near_duplicates import near_duplicates
 from kbflow.llm.packed_ids import read_packed_documents, write_packed_ids
@@ -118,3 +120,33 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of 0.95 or more."""
     return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), similarity=0.95)
+
+
+def _restored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``text`` by its SHA-256 and that of the text it was made from."""
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    for batch in slices(batches, "text"):
+        texts, forms = batch.column("text").to_pylist(), batch.column("form").to_pylist()
+        others = [n for n in batch.schema.names if n != "text"]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(n) for n in others), pa.array(map(digest, texts), pa.string()),
+             pa.array(map(digest, map(original_text, texts, forms)), pa.string())],
+            names=[*others, "output_sha256", "restored_sha256"])
+
+
+def document_fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-middle form of every document, with checksums of the new text and of the one restored from it."""
+    changed = fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return changed.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "text").mapInArrow(
+        _restored, "doc_id bigint, n bigint, form string, prefix_chars bigint, middle_chars bigint, "
+                   "output_sha256 string, restored_sha256 string")
+
+
+def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that repeat ten words in a row of a benchmark item."""
+    found = find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))

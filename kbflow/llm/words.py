@@ -79,8 +79,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
-def find_words(column: pa.Array, lower: bool = False) -> Words:
-    """Hash every word of a string column; ``lower`` treats A-Z as a-z."""
+def find_words(column: pa.Array, lower: bool = False, gaps: np.ndarray = _SPACE) -> Words:
+    """Hash every word of a string column; ``lower`` treats A-Z as a-z.
+
+    ``gaps`` marks the bytes that separate words, white space by default.
+    """
     data, offsets = text_bytes(column)
     table = _BYTE_LOWER if lower else _BYTE
     inner = offsets[1:-1]
@@ -89,13 +92,13 @@ def find_words(column: pa.Array, lower: bool = False) -> Words:
     while at < len(data):
         stop = min(len(data), at + BLOCK)
         while stop < len(data):  # cut between words
-            gap = np.flatnonzero(_SPACE[data[stop:stop + BLOCK]])
+            gap = np.flatnonzero(gaps[data[stop:stop + BLOCK]])
             if len(gap):
                 stop += int(gap[0])
                 break
             stop = min(len(data), stop + BLOCK)
         block = data[at:stop]
-        solid = ~_SPACE[block]
+        solid = ~gaps[block]
         first = solid.copy()
         first[1:] &= ~solid[:-1]
         last = solid.copy()
