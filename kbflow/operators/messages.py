@@ -11,6 +11,8 @@ its topic, partition, offset and raw value.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,11 +52,15 @@ def parse_entry_messages(messages: DataFrame, value: str = "value") -> DataFrame
     messages and is NULL for malformed ones.
     """
     text = decoded_text(value)
+    # Brackets inside a message could close the array early.  An element that no message can hold
+    # is appended, and only a message with that element right after its object is one object.
+    end = uuid.uuid4().hex
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _text_schema(), strict)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"id":"{end}"}}]')), _text_schema(), strict)
     # The explode keeps later filters from being pushed below the parse, which would repeat it.
     staged = (messages.select("*", text.alias("text"), F.explode_outer(F.array(parsed)).alias("_all"))
-              .withColumn("_p", F.when(F.size("_all") == 1, F.col("_all")[0]))
+              .withColumn("_p", F.when(
+                  (F.size("_all") == 2) & (F.get("_all", F.lit(1))["id"].cast("string") == end), F.col("_all")[0]))
               .withColumn("_id", F.when(F.schema_of_variant("_p.id") == "STRING", F.col("_p.id").cast("string"))))
     checks = [F.col("_p").isNotNull(), F.col("_id").isNotNull()]
     typed = []

@@ -13,8 +13,3 @@ def counted(rows: DataFrame, metric: str = "recordCount") -> tuple[DataFrame, Ob
     """
     obs = Observation(metric)
     return rows.observe(obs, F.count(F.lit(1)).alias(metric)), obs
-
-
-def counted_stream(rows: DataFrame, name: str, metric: str = "recordCount") -> DataFrame:
-    """Streaming form: the count of each micro-batch appears in the query progress."""
-    return rows.observe(name, F.count(F.lit(1)).alias(metric))

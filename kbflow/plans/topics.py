@@ -18,10 +18,10 @@ from kbflow.schemas import DEFAULT_COLLECTION, document_columns, entry_struct
 from kbflow.session import new_run_folder, use_utc
 from kbflow.sinks.files import read_current_version, write_table_version
 from kbflow.sinks.search_index import INDEX_TIMESTAMP_FORMAT, send_documents
-from kbflow.sources.tables import read_table, table_path
+from kbflow.sources.tables import read_table, stream_table, table_path
 from kbflow.sources.topics import FolderTopic
 from kbflow.streaming.changelog import latest_rows, run_until_done, stateful_start
-from kbflow.streaming.relays import archive_topic, copy_topic, message_lines
+from kbflow.streaming.relays import archive_topic, copy_topic, message_lines, relay_topics, relay_totals
 from kbflow.streaming.word_counts import running_word_counts
 
 ENTRY_TOPIC = "kb-entries"
@@ -194,6 +194,17 @@ def topic_to_stage_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage.read(spark).select("key", "value")
 
 
+def topic_relay_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relay every topic to its stage topic; messages read and copied per topic and partition."""
+    run = new_run_folder(spark, "topic-relay")
+    stage = FolderTopic(run + "/stage", STAGE_TOPIC)
+    run_until_done(relay_topics(stream_table(spark, tables_dir, "topic_records"), stage, run + "/checkpoint",
+                                trigger=AVAILABLE_NOW))
+    return spark.createDataFrame(
+        relay_totals(spark, run + "/checkpoint"),
+        "topic string, partition int, messages_read bigint, messages_copied bigint, last_offset bigint")
+
+
 def topic_line_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running word counts over the line topic; returns the counts after the whole topic."""
     run = new_run_folder(spark, "topic-words")
@@ -202,3 +213,9 @@ def topic_line_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 trigger=AVAILABLE_NOW)
     run_until_done(query)
     return latest_rows(spark, run + "/counts", ["word"])
+
+
+TOPIC_RELAY_TOTALS_SQL = """
+SELECT topic, partition, count(*) AS messages_read, count(value) AS messages_copied, max("offset") AS last_offset
+FROM topic_records GROUP BY topic, partition
+"""

@@ -125,6 +125,35 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another path; fails if there is something at ``target``."""
+    fs, jsource = _fs(spark, source)
+    jtarget = _fs(spark, target)[1]
+    if fs.exists(jtarget):
+        raise FileExistsError(target)
+    if not fs.rename(jsource, jtarget):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a file that is either whole or not there; fails if ``path`` exists."""
+    fs, jpath = _fs(spark, f"{os.path.dirname(path)}/.{os.path.basename(path)}-{uuid.uuid4().hex}")
+    out = fs.create(jpath)
+    out.write(bytearray(text.encode()))
+    out.close()
+    move_folder(spark, jpath.toString(), path)
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder (empty if absent)."""
     fs, jpath = _fs(spark, path)

@@ -7,7 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kbflow.session import list_names
+from kbflow.session import list_names, move_folder, path_exists
 
 _VERSION_PREFIX = "version-"
 
@@ -16,18 +16,16 @@ def write_lines(lines: DataFrame, path: str, mode: str = "replace",
                 max_records_per_file: int | None = None) -> None:
     """Write one text line per row of a single string column.
 
-    ``replace`` publishes a new version of the folder's content (see
-    :func:`write_table_version`): readers of :func:`read_lines` see only the
-    new lines, and nothing already there is deleted.  ``append`` adds new
-    part files beside existing ones and ``errorifexists`` refuses an
-    existing folder.  ``max_records_per_file`` bounds each part file.
+    ``replace`` puts the new lines in place of the folder's content (see
+    :func:`replace_folder`), ``append`` adds new part files beside existing
+    ones and ``errorifexists`` refuses an existing folder.  ``max_records_per_file`` bounds each part file.
     """
     if len(lines.columns) != 1:
         raise ValueError("write_lines takes a DataFrame of one text column")
     if mode not in ("replace", "append", "errorifexists"):
         raise ValueError(f"unsupported mode {mode!r}: use replace, append or errorifexists")
     if mode == "replace":
-        write_table_version(lines, path, fmt="text", max_records_per_file=max_records_per_file)
+        replace_folder(lines, path, fmt="text", max_records_per_file=max_records_per_file)
         return
     writer = lines.write.mode(mode)
     if max_records_per_file:
@@ -35,6 +33,35 @@ def write_lines(lines: DataFrame, path: str, mode: str = "replace",
     writer.text(path)
 
 
+def replace_folder(table: DataFrame, path: str, fmt: str = "parquet", max_records_per_file: int | None = None) -> str | None:
+    """Replace the content of ``path``, so that any reader of the folder finds the new rows only.
+
+    The rows are written beside the folder first.  Once they are complete, the
+    old folder is moved aside and the new one takes its place; a failed write
+    leaves the old content untouched.  Nothing is deleted: the old folder stays
+    under a name that Spark's readers skip, which is returned (None if there was
+    none).  ``table`` may read from ``path``.  One writer at a time.
+    """
+    spark, path = table.sparkSession, path.rstrip("/")
+    parent, _, name = path.rpartition("/")
+    beside = f"{parent}/_{name}" if parent or path.startswith("/") else f"_{name}"
+    stamp = time.time_ns()
+    writer = table.write.mode("errorifexists").format(fmt)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    writer.save(f"{beside}-new-{stamp}")
+    old = f"{beside}-replaced-{stamp}" if path_exists(spark, path) else None
+    if old:
+        move_folder(spark, path, old)
+    try:
+        move_folder(spark, f"{beside}-new-{stamp}", path)
+    except OSError:
+        if old:
+            move_folder(spark, old, path)
+        raise
+    return old
+
+
 def stream_lines(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                  max_records_per_file: int | None = None):
     """Append streamed lines to part files; the file sink commits each batch exactly once."""
@@ -81,8 +108,5 @@ def read_current_version(spark: SparkSession, base: str, fmt: str = "parquet") -
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines of a folder, or of its current version when it holds versions."""
-    version = current_version(spark, path)
-    if version is None and any(n.startswith(_VERSION_PREFIX) for n in list_names(spark, path)):
-        raise FileNotFoundError(f"no completely written version under {path}")
-    return spark.read.text(version or path).select(F.col("value"))
+    """Text lines of a folder."""
+    return spark.read.text(path).select(F.col("value"))

@@ -51,14 +51,15 @@ class KafkaTopic:
         return reader.load().select(*_MESSAGE_COLUMNS)
 
     def write(self, messages: DataFrame) -> None:
-        (messages.select("key", "value").write.format("kafka").options(**self._client_options())
-         .option("topic", self.topic).save())
+        """Publish messages; those that name a ``topic`` go there."""
+        writer = messages.write.format("kafka").options(**self._client_options())
+        if "topic" not in messages.columns:
+            writer = writer.option("topic", self.topic)
+        writer.save()
 
-    def write_stream(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None):
-        return (messages.select("key", "value").writeStream.format("kafka")
-                .options(**self._client_options()).option("topic", self.topic)
-                .option("checkpointLocation", checkpoint)
-                .trigger(**(trigger or {"processingTime": "1 second"})).start())
+    def write_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Publish a micro-batch."""
+        self.write(messages)
 
 
 @dataclass
@@ -80,7 +81,7 @@ class FolderTopic:
 
     def _as_messages(self, messages: DataFrame, first: int) -> DataFrame:
         return messages.select(
-            F.lit(self.topic).alias("topic"),
+            F.col("topic") if "topic" in messages.columns else F.lit(self.topic).alias("topic"),
             F.spark_partition_id().alias("partition"),
             # The lower 33 bits number the rows of a partition.
             (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROWS - 1)) + first).alias("offset"),
@@ -88,18 +89,18 @@ class FolderTopic:
             F.current_timestamp().alias("timestamp"))
 
     def write(self, messages: DataFrame) -> None:
-        """Append messages after those that the folder holds; one writer at a time."""
+        """Append messages after those that the folder holds; one writer at a time.
+
+        Messages that name a ``topic`` belong to that one, others to this one.
+        """
         spark = messages.sparkSession
         last = (spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(self.path).agg(F.max("offset")).first()[0]
                 if path_exists(spark, self.path) else None)
         self._as_messages(messages, 0 if last is None else last + 1).write.mode("append").parquet(self.path)
 
-    def write_stream(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None):
-        """Append each micro-batch; like a broker, a replayed batch may publish twice."""
-        def write(batch: DataFrame, batch_id: int) -> None:
-            self._as_messages(batch, batch_id * _ROWS).write.mode("append").parquet(self.path)
-        return (messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-                .trigger(**(trigger or {"processingTime": "1 second"})).start())
+    def write_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Append a micro-batch; like a broker, a replayed batch may publish twice."""
+        self._as_messages(messages, batch_id * _ROWS).write.mode("append").parquet(self.path)
 
 
 def keyless_utf8(values: DataFrame, value: str = "value") -> DataFrame:

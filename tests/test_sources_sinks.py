@@ -88,6 +88,28 @@ def test_table_versions_switch_only_when_complete(spark, scratch):
     assert [r[0] for r in read_current_version(spark, base).collect()] == [2]
 
 
+def test_replaced_folder_holds_exactly_the_new_lines(spark, scratch):
+    from kbflow.sinks.files import write_lines
+    folder = os.path.join(scratch, "lines")
+    old = os.path.join(scratch, "by_hand")
+    os.makedirs(old)
+    with open(os.path.join(old, "notes.txt"), "w") as f:
+        f.write("written by another tool")
+    for target in (folder, old):
+        for lines in (["a", "b"], ["c"], [], ["d", ""]):
+            write_lines(spark.createDataFrame([(x,) for x in lines], "value string"), target)
+            assert sorted(r[0] for r in spark.read.text(target).collect()) == sorted(lines)
+    rows = spark.read.text(folder)
+    write_lines(rows.union(rows), folder)  # a folder may be rewritten from its own lines
+    assert spark.read.text(folder).count() == 4
+    broken = spark.createDataFrame([("x",)], "value string").select(F.raise_error(F.lit("made-up failure")).cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        write_lines(broken, folder)
+    assert spark.read.text(folder).count() == 4
+    kept = [n for n in os.listdir(scratch) if n.startswith("_by_hand-replaced")]
+    assert any("notes.txt" in os.listdir(os.path.join(scratch, n)) for n in kept)
+
+
 def test_record_count_metric(spark):
     from kbflow.operators.metrics import counted
     df, obs = counted(spark.range(17).select(F.col("id").cast("string").alias("v")))

@@ -133,3 +133,44 @@ def test_index_resumes_and_keeps_newest_document(spark, scratch):
     got = {r["no"]: r["ta"] for r in read_index_contents(spark, options["folder"]).collect()}
     assert got == {"e1": "first", "e2": "newer", "e3": "new id"}
     assert sent["documents"] == 2
+
+
+def _relay(spark, folder, stage, ckpt):
+    from kbflow.streaming.relays import relay_topics
+    stream = FolderTopic(folder, "t").read_stream(spark, max_per_trigger=1)
+    run_until_done(relay_topics(stream, stage, ckpt, trigger=ONCE))
+
+
+def test_relay_totals_survive_stops_and_replays(spark, scratch):
+    from kbflow.streaming.relays import relay_totals
+    folder, ckpt = os.path.join(scratch, "topic"), os.path.join(scratch, "ckpt")
+    stage = FolderTopic(os.path.join(scratch, "stage"), "t-stage")
+
+    class Failing(FolderTopic):
+        def write_batch(self, messages, batch_id):
+            super().write_batch(messages, batch_id)
+            raise OSError("made-up failure after publishing")
+
+    for i in range(3):
+        _drop_messages(folder, f"{i}.parquet", [b"x", None, b""], 3 * i)
+    _relay(spark, folder, stage, ckpt)
+    assert relay_totals(spark, ckpt) == [
+        {"topic": "t", "partition": 0, "messages_read": 9, "messages_copied": 6, "last_offset": 8}]
+    _drop_messages(folder, "3.parquet", [b"y"], 9)
+    import pytest
+    from pyspark.errors import StreamingQueryException
+    with pytest.raises(StreamingQueryException):
+        _relay(spark, folder, Failing(stage.path, "t-stage"), ckpt)
+    assert relay_totals(spark, ckpt)[0]["messages_read"] == 9
+    _drop_messages(folder, "4.parquet", [None], 20)
+    _relay(spark, folder, stage, ckpt)
+    assert relay_totals(spark, ckpt) == [
+        {"topic": "t", "partition": 0, "messages_read": 11, "messages_copied": 7, "last_offset": 20}]
+    # A batch that was published and entered but not committed is left out when it runs again.
+    last = max(os.listdir(os.path.join(ckpt, "commits")))
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(ckpt, "commits", name)):
+            os.remove(os.path.join(ckpt, "commits", name))
+    published = stage.read(spark).count()
+    _relay(spark, folder, stage, ckpt)
+    assert relay_totals(spark, ckpt)[0]["messages_read"] == 11 and stage.read(spark).count() == published

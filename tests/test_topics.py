@@ -179,7 +179,8 @@ def test_change_audit(spark, request, which):
 @pytest.mark.parametrize("value, status", [  # messages made up for the test
     ('{"id":"a"}', "ok"), (' {"id":"a"} ', "ok"), ('{"id":5}', "malformed"), ('{"id":true}', "malformed"),
     ('{"id":{"x":1}}', "malformed"), ('{"id":"a"} trailing', "malformed"), ('{"id":"a"}{"id":"b"}', "malformed"),
-    ("{'id':'a'}", "malformed"), ('{"id":"a"},{"id":"b"}', "malformed"), ("", "malformed"), ("{}", "malformed"),
+    ('{"id":"a"}]', "malformed"), ('{"id":"a"}] trailing', "malformed"), ('{"id":"a"}][{"id":"b"}', "malformed"),
+    ('{"id":"a"},', "malformed"), ('{"id":"a","title":"]"}', "ok"), ("{'id':'a'}", "malformed"), ('{"id":"a"},{"id":"b"}', "malformed"), ("", "malformed"), ("{}", "malformed"),
 ])
 def test_only_one_object_with_a_string_id_is_valid(spark, value, status):
     from kbflow.operators.messages import parse_entry_messages
@@ -203,3 +204,10 @@ def test_folder_topic_offsets_stay_unique(spark, scratch):
 def test_nested_prefixes_are_covered_once():
     from kbflow.streaming.fetch import covering_prefixes
     assert covering_prefixes(["ab", "a", "b1", "b", "c1", "c2", "c1"]) == ["a", "b", "c1", "c2"]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_relay_totals_match_reference_sql(spark, request, which):
+    from tests.oracle import assert_matches
+    tables = request.getfixturevalue(which)
+    assert_matches(topics.topic_relay_totals(spark, tables), tables, topics.TOPIC_RELAY_TOTALS_SQL)
