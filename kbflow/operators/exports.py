@@ -43,6 +43,13 @@ def index_entries(entries: DataFrame, index_options: dict[str, str], batch_size:
     return int(obs.get["recordCount"])
 
 
+def index_documents(documents: DataFrame, index_options: dict[str, str], batch_size: int = 1000) -> int:
+    """Send search documents to the index in requests of bounded size; returns the documents sent."""
+    docs, obs = counted(documents)
+    send_documents(docs, index_options, batch_size=batch_size)
+    return int(obs.get["recordCount"])
+
+
 def read_back_json_lines(spark, folder: str, key: str = "id") -> DataFrame:
     """``(key, json)`` of the JSON lines in a folder, the key taken from each object."""
     return read_lines(spark, folder).select(F.get_json_object("value", f"$.{key}").alias(key),

@@ -43,6 +43,45 @@ def with_recomputed_holdings(entries: DataFrame, holdings: DataFrame) -> DataFra
     ).select(*entries.columns)
 
 
+def changed_holdings(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Entries whose holders differ between two snapshots: ``(entry_id, holdings_instid, holdings_regid)`` of the later.
+
+    Both snapshots are read and grouped together, so each row is shuffled once
+    at most.  Rows recorded again and repeated rows are no change; an entry that
+    lost all its holders has ``''``.
+    """
+    def part(holdings: DataFrame, later: bool) -> DataFrame:
+        return holdings.select("entry_id", "institution_id", "registry_id", F.lit(later).alias("later"))
+
+    def ids(column: str, later: bool) -> Column:
+        return joined_id_set(F.when(F.col("later") == later, F.col(column)))
+
+    sets = part(before, False).unionByName(part(after, True)).groupBy("entry_id").agg(
+        ids("institution_id", False).alias("old_instid"), ids("registry_id", False).alias("old_regid"),
+        ids("institution_id", True).alias("holdings_instid"), ids("registry_id", True).alias("holdings_regid"))
+    return (sets.where("old_instid != holdings_instid OR old_regid != holdings_regid")
+            .select("entry_id", "holdings_instid", "holdings_regid"))
+
+
+def holder_churn(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per institution, the entries it gained and lost between two snapshots, and those it held in each.
+
+    ``(institution_id, gained, lost, held_before, held_after)``.  Entries are
+    counted once, however often a snapshot repeats them.  Pairs are reduced
+    before they are counted, so a large institution is spread by its entries.
+    """
+    def part(holdings: DataFrame, later: int) -> DataFrame:
+        return holdings.where("institution_id IS NOT NULL").select(
+            "institution_id", "entry_id", F.lit(later).alias("later"))
+
+    first, last = F.col("first"), F.col("last")
+    return (part(before, 0).unionByName(part(after, 1)).groupBy("institution_id", "entry_id")
+            .agg(F.min("later").alias("first"), F.max("later").alias("last"))
+            .groupBy("institution_id").agg(
+                F.count_if(first == 1).alias("gained"), F.count_if(last == 0).alias("lost"),
+                F.count_if(first == 0).alias("held_before"), F.count_if(last == 1).alias("held_after")))
+
+
 def _id_set(text: Column) -> Column:
     """A stored space-joined id string as a sorted set of non-empty ids."""
     return F.array_sort(F.array_distinct(F.filter(F.split(F.coalesce(text, F.lit("")), " "),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kbflow.operators.fetch import fetch_by_prefix
-from kbflow.operators.holdings import (holdings_set_strings, stale_holdings_strings,
+from kbflow.operators.holdings import (holder_churn, holdings_set_strings, stale_holdings_strings,
                                       with_recomputed_holdings)
 from kbflow.operators.records import entry_projection, ext_attributes, search_documents
 from kbflow.operators.shards import assign_prefix_shards, balanced_pages, shard_sizes
@@ -42,6 +42,11 @@ def holdings_enriched_search_documents(spark: SparkSession, tables_dir: str) ->
     return search_documents(entries)
 
 
+def holder_churn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries that each institution gained and lost since the earlier holdings snapshot."""
+    return holder_churn(read_table(spark, tables_dir, "holdings"), read_table(spark, tables_dir, "holdings_later"))
+
+
 def stale_holdings_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries whose stored holder strings disagree with the holdings table."""
     return stale_holdings_strings(_entries_table(spark, tables_dir),
@@ -212,3 +217,13 @@ counts AS (
 )
 SELECT s.shard, coalesce(c.n, 0) AS rows FROM shards s LEFT JOIN counts c USING (shard)
 """
+
+HOLDER_CHURN_SQL = r"""
+WITH old AS (SELECT DISTINCT institution_id, entry_id FROM holdings WHERE institution_id IS NOT NULL),
+     new AS (SELECT DISTINCT institution_id, entry_id FROM holdings_later WHERE institution_id IS NOT NULL)
+SELECT coalesce(o.institution_id, n.institution_id) AS institution_id,
+       count(*) FILTER (o.entry_id IS NULL) AS gained, count(*) FILTER (n.entry_id IS NULL) AS lost,
+       count(o.entry_id) AS held_before, count(n.entry_id) AS held_after
+FROM old o FULL JOIN new n ON o.institution_id = n.institution_id AND o.entry_id = n.entry_id
+GROUP BY 1
+"""

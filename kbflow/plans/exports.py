@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kbflow.operators.exports import (export_entries, index_entries,
+from kbflow.operators.exports import (export_entries, export_json_lines, index_documents, index_entries,
                                       publish_entries, read_back_json_lines)
+from kbflow.functions.records import row_json
+from kbflow.operators.holdings import changed_holdings
 from kbflow.operators.records import search_documents
 from kbflow.schemas import document_columns
 from kbflow.session import new_run_folder, use_utc
 from kbflow.sinks.search_index import INDEX_TIMESTAMP_FORMAT
-from kbflow.sources.tables import read_table
+from kbflow.sources.tables import query_tables, read_table
 from kbflow.sources.topics import FolderTopic
 
 OUTPUT_TOPIC = "kb-entries-export"
@@ -91,3 +93,48 @@ def index_request_batches(spark: SparkSession, tables_dir: str, batch_size: int
     return requests.select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)\.json$", 1).alias("request"),
         F.size(F.from_json("value", "array<struct<no:string>>")).cast("bigint").alias("doc_count"))
+
+
+def changed_holdings_reindex(spark: SparkSession, tables_dir: str, batch_size: int = 500) -> DataFrame:
+    """After a new holdings snapshot, index only the entries whose holders changed; returns their documents."""
+    use_utc(spark)
+    changed = changed_holdings(read_table(spark, tables_dir, "holdings"), read_table(spark, tables_dir, "holdings_later"))
+    entries = read_table(spark, tables_dir, "kb_entries").drop("holdings_instid", "holdings_regid").join(
+        changed, F.col("id") == F.col("entry_id"))
+    docs = search_documents(entries)
+    folder = new_run_folder(spark, "holdings-reindex") + "/requests"
+    index_documents(docs, {"transport": "folder", "folder": folder, "run": "changed"}, batch_size)
+    return _read_index_folder(spark, folder, docs)
+
+
+#: How much of each collection every institution holds, as a caller might ask it.
+COLLECTION_COVERAGE_QUERY = """
+SELECT h.institution_id, e.collection_uid, count(*) AS held, min(s.entries) AS collection_size
+FROM (SELECT DISTINCT institution_id, entry_id FROM holdings WHERE institution_id IS NOT NULL) h
+JOIN kb_entries e ON e.id = h.entry_id
+JOIN (SELECT collection_uid, count(*) AS entries FROM kb_entries GROUP BY collection_uid) s
+  ON s.collection_uid = e.collection_uid
+GROUP BY h.institution_id, e.collection_uid
+"""
+
+
+def export_query(spark: SparkSession, tables_dir: str, sql: str, folder: str) -> int:
+    """Run any SQL text over the tables of a folder and put its result there as JSON lines; returns the rows written."""
+    rows = query_tables(spark, tables_dir, sql)
+    return export_json_lines(rows.select(row_json(rows).alias("json")), folder, mode="replace")
+
+
+def collection_coverage_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export how much of each collection every institution holds; returns the exported rows."""
+    folder = new_run_folder(spark, "coverage") + "/rows"
+    export_query(spark, tables_dir, COLLECTION_COVERAGE_QUERY, folder)
+    return spark.read.schema("institution_id bigint, collection_uid string, held bigint, collection_size bigint").json(folder)
+
+
+# The same count in one pass over the joined rows (DuckDB dialect).
+COLLECTION_COVERAGE_SQL = """
+WITH sizes AS (SELECT collection_uid, count(*) AS n FROM kb_entries GROUP BY ALL)
+SELECT institution_id, e.collection_uid, count(DISTINCT e.id) AS held, any_value(n) AS collection_size
+FROM kb_entries e JOIN holdings ON entry_id = id JOIN sizes ON sizes.collection_uid = e.collection_uid
+WHERE institution_id IS NOT NULL GROUP BY ALL
+"""

@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kbflow.operators.history import version_history
 from kbflow.operators.messages import (malformed_messages, merge_entry_changes, message_documents,
                                        parse_entry_messages)
 from kbflow.operators.messages import change_audit
@@ -92,6 +93,18 @@ def entry_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current_version(spark, run + "/kb_entries")
 
 
+def entry_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every catalogue entry with the time it was valid, written as a table."""
+    use_utc(spark)
+    run = new_run_folder(spark, "entry-history")
+    parsed = parse_entry_messages(entry_messages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table_version(version_history(read_table(spark, tables_dir, "kb_entries"), parsed), run + "/history")
+    finally:
+        parsed.unpersist()
+    return read_current_version(spark, run + "/history")
+
+
 def collection_window_batches(spark: SparkSession, tables_dir: str, size: str = "1 second") -> DataFrame:
     """Readable entry messages grouped by collection and one-second window of arrival."""
     use_utc(spark)

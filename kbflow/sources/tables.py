@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kbflow.session import is_directory
+from kbflow.session import is_directory, list_names, use_utc
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -17,6 +17,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def query_tables(spark: SparkSession, tables_dir: str, sql: str) -> DataFrame:
+    """The result of a SQL text that may name any table under ``tables_dir``.
+
+    The text runs in a session of its own, so its table names neither meet nor
+    replace views of the caller.  Only tables that it names are read.
+    """
+    session = spark.newSession()
+    use_utc(session)
+    for file in list_names(spark, tables_dir):
+        name, dot, kind = file.rpartition(".")
+        if dot and kind == "parquet" and name.lower() in sql.lower():
+            read_table(session, tables_dir, name).createOrReplaceTempView(name)
+    return session.sql(sql)
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts.
 

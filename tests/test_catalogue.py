@@ -1,6 +1,6 @@
 import pytest
 
-from kbflow.plans import catalogue
+from kbflow.plans import catalogue, exports
 from tests.oracle import assert_matches
 
 CASES = [
@@ -8,6 +8,8 @@ CASES = [
     (catalogue.ext_collection_attributes, catalogue.EXT_COLLECTION_ATTRIBUTES_SQL),
     (catalogue.holdings_set_strings_job, catalogue.HOLDINGS_SET_STRINGS_SQL),
     (catalogue.holdings_enriched_search_documents, catalogue.HOLDINGS_ENRICHED_SEARCH_DOCUMENTS_SQL),
+    (catalogue.holder_churn_job, catalogue.HOLDER_CHURN_SQL),
+    (exports.collection_coverage_export, exports.COLLECTION_COVERAGE_SQL),
     (catalogue.prefix_shard_assignment, catalogue.PREFIX_SHARD_ASSIGNMENT_SQL),
     (catalogue.stale_holdings_strings_job, catalogue.STALE_HOLDINGS_STRINGS_SQL),
     (catalogue.prefix_shard_sizes, catalogue.PREFIX_SHARD_SIZES_SQL),
@@ -24,6 +26,27 @@ def test_job_matches_reference_sql(spark, request, which, job, sql):
 
 
 def test_index_receives_every_search_document(spark, sf001):
-    from kbflow.plans import exports
     assert_matches(exports.entry_table_to_search_index(spark, sf001), sf001,
                    catalogue.ENTRY_SEARCH_DOCUMENTS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_changed_documents_bring_the_index_up_to_date(spark, request, which):
+    from kbflow.operators.holdings import with_recomputed_holdings
+    from kbflow.operators.records import search_documents
+    tables = request.getfixturevalue(which)
+    read = lambda name: spark.read.parquet(f"{tables}/{name}.parquet")
+    whole = lambda holdings: {r["no"]: r for r in search_documents(
+        with_recomputed_holdings(read("kb_entries"), read(holdings))).collect()}
+    old, new = whole("holdings"), whole("holdings_later")
+    changed = {r["no"]: r for r in exports.changed_holdings_reindex(spark, tables).collect()}
+    assert changed and old | changed == new
+    assert all(old[i] != row for i, row in changed.items())
+
+
+def test_a_query_sees_its_tables_only(spark, sf001):
+    from kbflow.sources.tables import query_tables
+    spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("holdings")
+    assert query_tables(spark, sf001, "SELECT count(*) FROM holdings").first()[0] > 1
+    assert spark.table("holdings").columns == ["x"]
+    spark.catalog.dropTempView("holdings")
