@@ -19,8 +19,9 @@ def event_tumbling_sums(spark: SparkSession, tables_dir: str, size: str = "1 hou
     run = new_run_folder(spark, "event-sums")
     events = stream_table(spark, tables_dir, "events")
     sums = tumbling_sum(events, "ts", "event_type", "value", size)
-    run_until_done(start_update_stream(sums, run + "/sums", run + "/checkpoint", AVAILABLE_NOW))
-    return latest_rows(spark, run + "/sums", ["event_type", "window_start", "window_end"]).select(
+    keys = ["event_type", "window_start", "window_end"]
+    run_until_done(start_update_stream(sums, run + "/sums", run + "/checkpoint", AVAILABLE_NOW, keys=keys))
+    return latest_rows(spark, run + "/sums", keys).select(
         "event_type", "window_start", "window_end", "total", "n")
 
 

@@ -122,4 +122,4 @@ def windowed_word_count(lines: DataFrame, sink_folder: str, checkpoint: str, siz
     """Case-sensitive space-split word counts per tumbling window, kept in a changelog."""
     from kbflow.streaming.changelog import start_update_stream
     counts = windowed_space_token_counts(lines, ts, size, value=value)
-    return start_update_stream(counts, sink_folder, checkpoint, trigger)
+    return start_update_stream(counts, sink_folder, checkpoint, trigger, keys=["window_start", "window_end", "word"])

@@ -20,6 +20,7 @@ from kbflow.streaming.word_counts import (processing_time_windows, running_word_
 
 AVAILABLE_NOW = {"availableNow": True}
 LINE_TOPIC_OUT = "kb-lines-out"
+WINDOW_KEYS = ["window_start", "window_end", "word"]
 
 
 def drop_blank_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,8 +101,8 @@ def windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_folder(spark, "windowed-words")
     lines = stream_table(spark, tables_dir, "line_stream")
     counts = windowed_space_token_counts(lines, "event_ts", "5 seconds")
-    run_until_done(start_update_stream(counts, run + "/counts", run + "/checkpoint", AVAILABLE_NOW))
-    return latest_rows(spark, run + "/counts", ["window_start", "window_end", "word"]).select(
+    run_until_done(start_update_stream(counts, run + "/counts", run + "/checkpoint", AVAILABLE_NOW, keys=WINDOW_KEYS))
+    return latest_rows(spark, run + "/counts", WINDOW_KEYS).select(
         "window_start", "window_end", "word", "count")
 
 
@@ -142,8 +143,8 @@ def processing_time_word_count(spark: SparkSession, tables_dir: str) -> DataFram
     run = new_run_folder(spark, "arrival-words")
     lines = stream_table(spark, tables_dir, "line_stream")
     counts = processing_time_windows(lines, "5 seconds")
-    run_until_done(start_update_stream(counts, run + "/counts", run + "/checkpoint", AVAILABLE_NOW))
-    return latest_rows(spark, run + "/counts", ["window_start", "window_end", "word"]).select(
+    run_until_done(start_update_stream(counts, run + "/counts", run + "/checkpoint", AVAILABLE_NOW, keys=WINDOW_KEYS))
+    return latest_rows(spark, run + "/counts", WINDOW_KEYS).select(
         "window_start", "window_end", "word", "count")
 
 

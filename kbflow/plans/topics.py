@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kbflow.operators.exports import index_documents
 from kbflow.operators.history import version_history
 from kbflow.operators.messages import (malformed_messages, merge_entry_changes, message_documents,
                                        parse_entry_messages)
 from kbflow.operators.messages import change_audit
 from kbflow.operators.messages import quarantine_summary as summarize_quarantine
-from kbflow.operators.metrics import counted
 from kbflow.operators.parallel import spread
 from kbflow.operators.records import search_documents
 from kbflow.operators.windows import tumbling_batches
 from kbflow.schemas import DEFAULT_COLLECTION, document_columns, entry_struct
 from kbflow.session import new_run_folder, use_utc
 from kbflow.sinks.files import read_current_version, write_table_version
-from kbflow.sinks.search_index import INDEX_TIMESTAMP_FORMAT, send_documents
+from kbflow.sinks.search_index import INDEX_TIMESTAMP_FORMAT, VERSION_FIELD
 from kbflow.sources.tables import read_table, stream_table, table_path
 from kbflow.sources.topics import FolderTopic
-from kbflow.streaming.changelog import latest_rows, run_until_done, stateful_start
+from kbflow.streaming.changelog import latest_rows, run_until_done
 from kbflow.streaming.relays import archive_topic, copy_topic, message_lines, relay_topics, relay_totals
 from kbflow.streaming.word_counts import running_word_counts
 
@@ -117,34 +117,33 @@ def collection_window_batches(spark: SparkSession, tables_dir: str, size: str =
                           F.array_sort(F.col("items.id")).alias("ids"))
 
 
+def message_version() -> Column:
+    """Text that sorts as messages do: by timestamp, partition and offset."""
+    micros = F.unix_micros(F.col("timestamp").cast("timestamp")) + F.lit(1 << 60)  # also positive before 1970
+    return F.concat(*[F.lpad(c.cast("string"), 19, "0") for c in (micros, F.col("partition"), F.col("offset"))])
+
+
 def index_latest_documents(messages: DataFrame, index_options: dict[str, str], checkpoint: str,
                            batch_size: int = 1000, trigger: dict | None = None):
-    """Stream: keep the latest readable document per id and send changed ones to the index.
+    """Stream: send each micro-batch's latest readable document per id to the index, with its version.
 
-    The latest document per id (by timestamp, partition, offset) lives in
-    the state store, so a late message never replaces a newer document.
-    Each micro-batch sends its changed documents in bounded requests; the
-    request names carry the batch id, so a replayed batch rewrites its own
-    requests.
+    The index keeps the document with the highest version (see
+    :data:`~kbflow.sinks.search_index.VERSION_FIELD`), so a late, older message
+    changes nothing and the stream holds no documents in state.  Requests are of
+    bounded size and named by batch; one sent again changes nothing either.
     """
-    parsed = parse_entry_messages(messages)
-    docs = message_documents(parsed, keep=["timestamp", "partition", "offset"])
-    order = F.struct("timestamp", "partition", "offset")
-    doc_cols = document_columns()
-    latest = (docs.groupBy("no").agg(F.max_by(F.struct(*doc_cols), order).alias("_doc"))
-              .select("_doc.*"))
+    docs = message_documents(parse_entry_messages(messages), keep=["timestamp", "partition", "offset"])
+    versioned = docs.select(*document_columns(), message_version().alias(VERSION_FIELD))
     sent = {"documents": 0}
 
     def send(batch: DataFrame, batch_id: int) -> None:
-        counted_docs, obs = counted(batch)
-        opts = {**index_options, "run": f"{index_options.get('run', 'stream')}-b{batch_id:09d}"}
-        send_documents(counted_docs, opts, batch_size=batch_size)
-        sent["documents"] += int(obs.get["recordCount"])
-
-    with stateful_start(messages.sparkSession):
-        query = (latest.writeStream.outputMode("update").foreachBatch(send)
-                 .option("checkpointLocation", checkpoint)
-                 .trigger(**(trigger or {"processingTime": "1 second"})).start())
+        latest = (batch.groupBy("no").agg(F.max_by(F.struct(*batch.columns), VERSION_FIELD).alias("_doc"))
+                  .select("_doc.*"))
+        options = {**index_options, "run": f"{index_options.get('run', 'stream')}-b{batch_id:09d}"}
+        sent["documents"] += index_documents(latest, options, batch_size)
+
+    query = (versioned.writeStream.foreachBatch(send).option("checkpointLocation", checkpoint)
+             .trigger(**(trigger or {"processingTime": "1 second"})).start())
     return query, sent
 
 
@@ -173,13 +172,11 @@ def topic_entries_to_search_index(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def read_index_contents(spark: SparkSession, folder: str) -> DataFrame:
-    """The index after all requests in ``folder``: the last document sent per ``no``."""
-    schema = _document_schema(spark)
+    """The index after all requests in ``folder``: the document with the highest version per ``no``."""
+    schema = _document_schema(spark).add(VERSION_FIELD, "string")
     docs = (spark.read.schema(schema).option("multiLine", "true")
-            .option("timestampFormat", INDEX_TIMESTAMP_FORMAT).option("timeZone", "UTC")
-            .json(folder).withColumn("_request", F.input_file_name()))
-    latest = docs.groupBy("no").agg(F.max_by(F.struct(*[c for c in document_columns()]),
-                                             F.col("_request")).alias("_d"))
+            .option("timestampFormat", INDEX_TIMESTAMP_FORMAT).option("timeZone", "UTC").json(folder))
+    latest = docs.groupBy("no").agg(F.max_by(F.struct(*document_columns()), VERSION_FIELD).alias("_d"))
     return latest.select("_d.*")
 
 

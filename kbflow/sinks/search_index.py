@@ -25,11 +25,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceStreamArrowWriter,
-                                    WriterCommitMessage)
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, WriterCommitMessage)
 from pyspark.sql.types import StructType
 
 FORMAT = "kbflow_search_index"
+#: Documents that carry this field replace one of the same id only if their version is not smaller.
+#: The index compares versions (in Solr: DocBasedVersionConstraintsProcessorFactory with
+#: ``versionField`` and ``ignoreOldUpdates``), so senders need not remember what they sent.
+VERSION_FIELD = "version"
 INDEX_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 
@@ -151,24 +154,6 @@ class _IndexWriter(DataSourceArrowWriter):
         return _send_batches(self.options, iterator, prefix)
 
 
-class _IndexStreamWriter(DataSourceStreamArrowWriter):
-    def __init__(self, options: dict[str, str]):
-        self.options = dict(options)
-        make_transport(self.options).ping()
-
-    def write(self, iterator) -> IndexCommit:
-        from pyspark import TaskContext
-        ctx = TaskContext.get()
-        prefix = f"{self.options.get('run', 'run')}-part{ctx.partitionId():05d}-s{ctx.stageId()}"
-        return _send_batches(self.options, iterator, prefix)
-
-    def commit(self, messages, batchId) -> None:
-        return None
-
-    def abort(self, messages, batchId) -> None:
-        return None
-
-
 class SearchIndexSource(DataSource):
     """``df.write.format("kbflow_search_index")`` over a one-column frame of JSON documents."""
 
@@ -182,9 +167,6 @@ class SearchIndexSource(DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> _IndexWriter:
         return _IndexWriter(self.options)
 
-    def streamWriter(self, schema: StructType, overwrite: bool) -> _IndexStreamWriter:
-        return _IndexStreamWriter(self.options)
-
 
 def register(spark) -> None:
     """Register the index data source with the session and ship the package to workers."""

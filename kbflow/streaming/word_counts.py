@@ -13,7 +13,7 @@ def running_word_counts(lines: DataFrame, log_path: str, checkpoint: str, value:
                         trigger: dict | None = None):
     """Keep ``(word, count)`` over all lines seen; counts live in the state store."""
     counts = explode_words(lines, value).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return start_update_stream(counts, log_path, checkpoint, trigger)
+    return start_update_stream(counts, log_path, checkpoint, trigger, keys=["word"])
 
 
 def bounded_delay_watermark(rows: DataFrame, ts: str, delay: str = "12 seconds") -> DataFrame:

@@ -133,6 +133,7 @@ def test_index_resumes_and_keeps_newest_document(spark, scratch):
     got = {r["no"]: r["ta"] for r in read_index_contents(spark, options["folder"]).collect()}
     assert got == {"e1": "first", "e2": "newer", "e3": "new id"}
     assert sent["documents"] == 2
+    assert not os.path.exists(os.path.join(ckpt, "state"))  # no document is remembered
 
 
 def _relay(spark, folder, stage, ckpt):
@@ -174,3 +175,69 @@ def test_relay_totals_survive_stops_and_replays(spark, scratch):
     published = stage.read(spark).count()
     _relay(spark, folder, stage, ckpt)
     assert relay_totals(spark, ckpt)[0]["messages_read"] == 11 and stage.read(spark).count() == published
+
+
+def test_merged_changelog_reads_the_same(spark, scratch):
+    from kbflow.streaming.changelog import changelog_writer, compact
+    log = os.path.join(scratch, "log")
+    batch = lambda **counts: spark.createDataFrame(list(counts.items()), "word string, count bigint")
+    read = lambda: {r["word"]: r["count"] for r in latest_rows(spark, log, ["word"]).collect()}
+    write = changelog_writer(log, ["word"], compact_every=3)
+    write(batch(a=1, b=1), 0)
+    write(batch(a=2), 1)
+    assert read() == {"a": 2, "b": 1} and not os.path.exists(os.path.join(log, "_bases"))
+    write(batch(c=1), 2)  # merged
+    assert len(os.listdir(os.path.join(log, "_bases"))) == 1 and read() == {"a": 2, "b": 1, "c": 1}
+    write(batch(c=1), 2)  # replayed after a failure
+    write(batch(a=3, d=1), 3)
+    expected = {"a": 3, "b": 1, "c": 1, "d": 1}
+    assert read() == expected
+    open_batch = os.path.join(log, "batch=4")
+    os.makedirs(open_batch)  # a batch that is just being written
+    compact(spark, log, ["word"])
+    assert read() == expected
+    write(batch(b=5), 4)
+    assert read() == expected | {"b": 5}
+
+
+def test_cascade_of_windows_equals_the_batch_form(spark, scratch):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from kbflow.operators.windows import window_cascade, window_token_counts
+    from kbflow.streaming.count_windows import start_closed_windows, window_cascade_stream
+    rng = random.Random(4)
+    folder = os.path.join(scratch, "tokens")
+    os.makedirs(folder)
+    for i in range(5):  # every file is a micro-batch, with rows out of order
+        rows = [(pd.Timestamp("2026-01-01") + pd.Timedelta(milliseconds=20_000 * i + rng.randrange(20_000)), rng.choice("aab")) for _ in range(60)]
+        pd.DataFrame(rows, columns=["at", "word"]).to_parquet(os.path.join(folder, f"{i}.parquet"), coerce_timestamps="us")
+    # The last row moves the watermark past all others, the row after it makes Spark use it.
+    for i in (5, 6):
+        pd.DataFrame([(pd.Timestamp("2026-01-02"), "end")], columns=["at", "word"]).to_parquet(
+            os.path.join(folder, f"{i}.parquet"), coerce_timestamps="us")
+    table = spark.read.parquet(folder)
+    closed = os.path.join(scratch, "closed")
+    os.makedirs(closed)
+
+    def run():
+        run_until_done(start_closed_windows(_stream_of_files(spark, folder, table.schema), "at", "2 seconds", "25 seconds",
+                                            closed, os.path.join(scratch, "ckpt-closed"), ONCE))
+        run_until_done(window_cascade_stream(spark, closed, 4).writeStream.format("parquet").outputMode("append")
+                       .option("path", os.path.join(scratch, "out")).option("checkpointLocation", os.path.join(scratch, "ckpt"))
+                       .trigger(**ONCE).start())
+
+    late = os.path.join(scratch, "late")
+    os.makedirs(late)
+    for i in (3, 4, 5, 6):  # arrive after a stop
+        os.rename(os.path.join(folder, f"{i}.parquet"), os.path.join(late, f"{i}.parquet"))
+    run()
+    for i in (3, 4, 5, 6):
+        os.rename(os.path.join(late, f"{i}.parquet"), os.path.join(folder, f"{i}.parquet"))
+        os.utime(os.path.join(folder, f"{i}.parquet"), (2e9 + i, 2e9 + i))
+    run()
+    expected = window_cascade(window_token_counts(table, "at", "2 seconds"), 4)
+    rows = lambda df: sorted(tuple(r) for r in df.select(
+        "word", "group_no", "total", "first_window_start", "last_window_start").collect())
+    assert len(rows(expected)) > 15 and rows(spark.read.parquet(os.path.join(scratch, "out"))) == rows(expected)
