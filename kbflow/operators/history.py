@@ -59,6 +59,19 @@ def entry_events(base: DataFrame, parsed: DataFrame, columns: list[tuple[str, st
     return first.unionByName(changes).unionByName(deletions)
 
 
+def current_entries(base: DataFrame, parsed: DataFrame, columns: list[tuple[str, str]] = ENTRY_COLUMNS) -> DataFrame:
+    """The catalogue once all messages are applied, deletions included: the current rows of :func:`version_history`.
+
+    Only the last event of an entry counts, which aggregates before the
+    shuffle.  Entries that no message names pass through.
+    """
+    events = entry_events(base.limit(0), parsed, columns)
+    last = events.groupBy("_id").agg(F.max_by(F.struct("_entry"), F.struct(*_ORDER)).alias("_last"))
+    untouched = base.join(events.select(F.col("_id").alias("id")).distinct(), "id", "left_anti")
+    return untouched.select(*[F.col(n).cast(t).alias(n) for n, t in columns]).unionByName(
+        last.filter("_last._entry IS NOT NULL").select("_last._entry.*"))
+
+
 def version_history(base: DataFrame, parsed: DataFrame, columns: list[tuple[str, str]] = ENTRY_COLUMNS) -> DataFrame:
     """One row per version: the entry's columns, ``version_no``, ``valid_from`` and ``valid_to``.
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kbflow.operators.exports import index_documents
-from kbflow.operators.history import version_history
+from kbflow.operators.history import current_entries, version_history
+from kbflow.operators.holdings import with_recomputed_holdings
 from kbflow.operators.messages import (malformed_messages, merge_entry_changes, message_documents,
                                        parse_entry_messages)
 from kbflow.operators.messages import change_audit
@@ -17,6 +18,7 @@ from kbflow.operators.records import search_documents
 from kbflow.operators.windows import tumbling_batches
 from kbflow.schemas import DEFAULT_COLLECTION, document_columns, entry_struct
 from kbflow.session import new_run_folder, use_utc
+from kbflow.sinks.collections import FolderCollections, rebuild_collection
 from kbflow.sinks.files import read_current_version, write_table_version
 from kbflow.sinks.search_index import INDEX_TIMESTAMP_FORMAT, VERSION_FIELD
 from kbflow.sources.tables import read_table, stream_table, table_path
@@ -105,6 +107,27 @@ def entry_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current_version(spark, run + "/history")
 
 
+def search_index_rebuild(spark: SparkSession, tables_dir: str, batch_size: int = 500) -> DataFrame:
+    """Rebuild the search collection from catalogue, changes and holdings, and make it live once complete.
+
+    Returns the documents of the live collection.
+    """
+    use_utc(spark)
+    run = new_run_folder(spark, "index-rebuild")
+    parsed = parse_entry_messages(entry_messages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # A message without a value but with a key deletes an entry.
+        quarantine(parsed.where("value IS NOT NULL OR key IS NULL"), run + "/quarantine")
+        entries = with_recomputed_holdings(current_entries(read_table(spark, tables_dir, "kb_entries"), parsed),
+                                           read_table(spark, tables_dir, "holdings"))
+        docs = search_documents(entries)
+        rebuild_collection(docs, FolderCollections(spark, run + "/live"), batch_size)
+    finally:
+        parsed.unpersist()
+    return (spark.read.schema(docs.schema).option("multiLine", "true")
+            .option("timestampFormat", INDEX_TIMESTAMP_FORMAT).option("timeZone", "UTC").json(run + "/live"))
+
+
 def collection_window_batches(spark: SparkSession, tables_dir: str, size: str = "1 second") -> DataFrame:
     """Readable entry messages grouped by collection and one-second window of arrival."""
     use_utc(spark)

@@ -33,28 +33,22 @@ def write_lines(lines: DataFrame, path: str, mode: str = "replace",
     writer.text(path)
 
 
-def replace_folder(table: DataFrame, path: str, fmt: str = "parquet", max_records_per_file: int | None = None) -> str | None:
-    """Replace the content of ``path``, so that any reader of the folder finds the new rows only.
+def _beside(path: str) -> str:
+    """Start of names next to ``path`` that Spark's readers skip."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{name}"
+
+
+def put_in_place(spark: SparkSession, new: str, path: str) -> str | None:
+    """Give the folder ``new`` the place of ``path``; what was there is moved aside, and its new path returned.
 
-    The rows are written beside the folder first.  Once they are complete, the
-    old folder is moved aside and the new one takes its place; a failed write
-    leaves the old content untouched.  Nothing is deleted: the old folder stays
-    under a name that Spark's readers skip, which is returned (None if there was
-    none).  ``table`` may read from ``path``.  One writer at a time.
+    Nothing is deleted.  If the move fails, the old folder is put back.
     """
-    spark, path = table.sparkSession, path.rstrip("/")
-    parent, _, name = path.rpartition("/")
-    beside = f"{parent}/_{name}" if parent or path.startswith("/") else f"_{name}"
-    stamp = time.time_ns()
-    writer = table.write.mode("errorifexists").format(fmt)
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.save(f"{beside}-new-{stamp}")
-    old = f"{beside}-replaced-{stamp}" if path_exists(spark, path) else None
+    old = f"{_beside(path)}-replaced-{time.time_ns()}" if path_exists(spark, path) else None
     if old:
         move_folder(spark, path, old)
     try:
-        move_folder(spark, f"{beside}-new-{stamp}", path)
+        move_folder(spark, new, path)
     except OSError:
         if old:
             move_folder(spark, old, path)
@@ -62,6 +56,21 @@ def replace_folder(table: DataFrame, path: str, fmt: str = "parquet", max_record
     return old
 
 
+def replace_folder(table: DataFrame, path: str, fmt: str = "parquet", max_records_per_file: int | None = None) -> str | None:
+    """Replace the content of ``path``, so that any reader of the folder finds the new rows only.
+
+    The rows are written beside the folder first and take its place once they
+    are complete (see :func:`put_in_place`); a failed write leaves the old
+    content untouched.  ``table`` may read from ``path``.  One writer at a time.
+    """
+    new = f"{_beside(path)}-new-{time.time_ns()}"
+    writer = table.write.mode("errorifexists").format(fmt)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    writer.save(new)
+    return put_in_place(table.sparkSession, new, path.rstrip("/"))
+
+
 def stream_lines(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                  max_records_per_file: int | None = None):
     """Append streamed lines to part files; the file sink commits each batch exactly once."""

@@ -79,3 +79,51 @@ def test_entry_that_changes_all_the_time(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rebuilt_index_holds_the_current_catalogue(spark, request, which):
+    from kbflow.operators.holdings import with_recomputed_holdings
+    from kbflow.operators.records import search_documents
+    from tests.oracle import spark_rows
+    tables = request.getfixturevalue(which)
+    live = topics.search_index_rebuild(spark, tables)
+    current = topics.entry_version_history(spark, tables).where("valid_to IS NULL").drop("version_no", "valid_from", "valid_to")
+    holdings = spark.read.parquet(f"{tables}/holdings.parquet")
+    assert spark_rows(live) == spark_rows(search_documents(with_recomputed_holdings(current, holdings)))
+
+
+def test_incomplete_collection_does_not_go_live(spark, scratch):
+    from kbflow.sinks.collections import FolderCollections, rebuild_collection
+    live = FolderCollections(spark, f"{scratch}/live")
+    docs = spark.createDataFrame([("a",), ("b",)], "no string")
+    assert rebuild_collection(docs, live) == 2 and live.documents({"folder": f"{scratch}/live"}) == 2
+
+    class Losing(FolderCollections):
+        def documents(self, options):
+            return super().documents(options) - 1  # made-up loss of a document
+
+    with pytest.raises(RuntimeError, match="holds 2 of 3"):
+        rebuild_collection(docs.union(spark.createDataFrame([("c",)], "no string")), Losing(spark, live.path))
+    assert live.documents({"folder": f"{scratch}/live"}) == 2
+    assert rebuild_collection(docs.limit(1), live) == 1 and live.documents({"folder": f"{scratch}/live"}) == 1
+
+
+def test_solr_collections_switch_an_alias(monkeypatch):
+    import io
+
+    from kbflow.sinks import collections as sink
+    asked = []
+
+    def answer(url, timeout):  # stands in for a server
+        asked.append(url)
+        return io.BytesIO(b'{"response": {"numFound": 7}}')
+
+    monkeypatch.setattr(sink.urllib.request, "urlopen", answer)
+    solr = sink.SolrCollections("http://index.example/solr/", "kb", numShards="2")
+    options = solr.create()
+    name = options["url"].rpartition("/")[2]
+    assert solr.documents(options) == 7
+    solr.make_live(options)
+    assert f"action=CREATE&name={name}&numShards=2" in asked[0]
+    assert f"action=CREATEALIAS&name=kb&collections={name}" in asked[-1]
