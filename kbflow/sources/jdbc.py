@@ -8,6 +8,7 @@ once by coalescing the partitions, which does not shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,9 +69,11 @@ def conditional_scan(spark: SparkSession, source: JdbcTable, condition: str | No
             .options(**source.properties()).load())
 
 
-def quote_literal(text: str) -> str:
-    """A SQL string literal, with quotes doubled."""
-    return "'" + text.replace("'", "''") + "'"
+def quote_literal(value) -> str:
+    """A SQL literal: numbers as they are, anything else as text with quotes doubled."""
+    if isinstance(value, (int, float, Decimal)):
+        return str(value)
+    return "'" + str(value).replace("'", "''") + "'"
 
 
 def like_prefix(key: str, prefix: str, escape: str = "!") -> str:
@@ -112,16 +115,16 @@ def parallel_scan(spark: SparkSession, source: JdbcTable, column: str, lower: in
 
 
 def page_bounds_query(table: str, key: str, pages: int) -> str:
-    """SQL for number and first key of every page but the first, by ``ntile`` over the key order."""
+    """SQL for number and first key of every page but the first, by ``ntile`` over the order of non-NULL keys."""
     return (f"SELECT page, MIN({key}) AS first_key FROM (SELECT {key}, NTILE({pages}) OVER "
-            f"(ORDER BY {key}) AS page FROM {table}) t GROUP BY page HAVING page > 1")
+            f"(ORDER BY {key}) AS page FROM {table} WHERE {key} IS NOT NULL) t GROUP BY page HAVING page > 1")
 
 
-def page_predicates(key: str, first_keys: list[str]) -> list[str]:
+def page_predicates(key: str, first_keys: list) -> list[str]:
     """Key-range predicates between consecutive page boundaries.
 
     ``first_keys`` come in page order, which is the database's order of keys;
-    Python may sort them differently.
+    Python may sort them differently.  The first page also takes rows without a key.
     """
     preds = []
     lower = None
@@ -131,7 +134,8 @@ def page_predicates(key: str, first_keys: list[str]) -> list[str]:
             parts.append(f"{key} >= {quote_literal(lower)}")
         if b is not None:
             parts.append(f"{key} < {quote_literal(b)}")
-        preds.append(" AND ".join(parts) if parts else "1 = 1")
+        page = " AND ".join(parts) if parts else "1 = 1"
+        preds.append(f"({page} OR {key} IS NULL)" if lower is None and parts else page)
         lower = b
     return preds
 

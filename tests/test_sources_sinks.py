@@ -25,7 +25,9 @@ def test_like_prefix_escapes_wildcards_and_quotes():
 
 
 def test_page_predicates_and_conditions():
-    assert page_predicates("id", ["c", "f"]) == ["id < 'c'", "id >= 'c' AND id < 'f'", "id >= 'f'"]
+    assert page_predicates("id", ["c", "f"]) == ["(id < 'c' OR id IS NULL)", "id >= 'c' AND id < 'f'", "id >= 'f'"]
+    assert page_predicates("n", [10, 20]) == ["(n < 10 OR n IS NULL)", "n >= 10 AND n < 20", "n >= 20"]
+    assert page_predicates("n", []) == ["1 = 1"]
     assert conditional_query("t") == "SELECT * FROM t"
     assert conditional_query("t", "a > 0") == "SELECT * FROM t WHERE a > 0"
 
@@ -52,7 +54,7 @@ def test_pages_follow_the_order_of_the_database():
     reader.load.return_value.collect.return_value = [(3, "B1"), (2, "a1")]  # a database that ignores case
     session.read.jdbc.return_value.rdd.getNumPartitions.return_value = 3
     balanced_page_scan(session, JdbcTable("jdbc:x", "t"), "id", 3)
-    assert session.read.jdbc.call_args.kwargs["predicates"] == ["id < 'a1'", "id >= 'a1' AND id < 'B1'", "id >= 'B1'"]
+    assert session.read.jdbc.call_args.kwargs["predicates"] == ["(id < 'a1' OR id IS NULL)", "id >= 'a1' AND id < 'B1'", "id >= 'B1'"]
 
 
 def test_index_requests_of_bounded_size(spark, scratch):

@@ -241,3 +241,29 @@ def test_cascade_of_windows_equals_the_batch_form(spark, scratch):
     rows = lambda df: sorted(tuple(r) for r in df.select(
         "word", "group_no", "total", "first_window_start", "last_window_start").collect())
     assert len(rows(expected)) > 15 and rows(spark.read.parquet(os.path.join(scratch, "out"))) == rows(expected)
+
+
+def test_database_fetches_answer_every_request_in_parts(spark, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from kbflow.sources import jdbc
+    from kbflow.streaming.fetch import fetch_stream_from_database
+    keys = ["aa1", "ab1", "ab2", "b1", "c1", "c_1"]
+    entries = spark.createDataFrame([(k,) for k in keys], "id string")
+    asked = []
+
+    def fetch(session, source, prefixes, key):  # stands in for a database
+        asked.append(prefixes)
+        return entries.where(F.exists(F.array(*map(F.lit, prefixes)), lambda p: F.startswith("id", p)))
+
+    monkeypatch.setattr(jdbc, "prefix_fetch", fetch)
+    folder = os.path.join(scratch, "requests")
+    os.makedirs(folder)
+    requests = [(1, "a"), (2, "ab"), (3, "b"), (4, "c_"), (5, "ab"), (6, "zz"), (7, None)]
+    pd.DataFrame(requests, columns=["request_id", "id_prefix"]).to_parquet(os.path.join(folder, "0.parquet"))
+    stream = _stream_of_files(spark, folder, "request_id bigint, id_prefix string")
+    run_until_done(fetch_stream_from_database(spark, stream, None, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"),
+                                              trigger=ONCE, max_prefixes=2))
+    assert asked == [["a", "b"], ["c_", "zz"]]
+    found = sorted((r["request_id"], r["id"]) for r in spark.read.parquet(os.path.join(scratch, "out")).collect())
+    assert found == sorted((i, k) for i, p in requests if p for k in keys if k.startswith(p))

@@ -203,7 +203,7 @@ def test_folder_topic_offsets_stay_unique(spark, scratch):
 
 def test_nested_prefixes_are_covered_once():
     from kbflow.streaming.fetch import covering_prefixes
-    assert covering_prefixes(["ab", "a", "b1", "b", "c1", "c2", "c1"]) == ["a", "b", "c1", "c2"]
+    assert list(covering_prefixes(["a", "ab", "b", "b1", "c1", "c2"])) == ["a", "b", "c1", "c2"]
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
