@@ -217,11 +217,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
                         & _may_link("x", "y", percent))
               .select("a", "b").distinct())
     more = keep(confirmed(across.join(nearest, ["a", "b"], "left_anti")), "confirmed")
-    labels = connected_components(links.union(more), "a", "b")
+    grouped = keep(signed.select("doc_id", "n_shingles", "set_a", "set_b")
+                   .join(classes.select("set_a", "set_b", "rep"), ["set_a", "set_b"], "left")
+                   .select("doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep")), "grouped")
+    # Different texts under one id are one document.
+    repeated = (grouped.filter("doc_id is not null").groupBy("doc_id").agg(F.min("rep").alias("a"), F.max("rep").alias("z"))
+                .filter("a < z").join(grouped.select("doc_id", F.col("rep").alias("b")), "doc_id").select("a", "b"))
+    labels = connected_components(links.union(more).union(repeated), "a", "b")
 
-    grouped = (signed.select("doc_id", "n_shingles", "set_a", "set_b")
-               .join(classes.select("set_a", "set_b", "rep"), ["set_a", "set_b"], "left")
-               .select("doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep")))
     return (grouped.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

@@ -75,8 +75,9 @@ SOURCE_SCHEDULES = (((0.0, 6.0), (1.0, 4.0)), ((0.0, 2.0), (1.0, 2.0)), ((0.0, 0
 def document_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes, in training order."""
     plan = plan_mix(read_table(spark, tables_dir, "documents"), SOURCE_SCHEDULES, max_repeats=3)
-    return (plan.select("doc_id", "size", "source_size", "target", "taken", "positions")
-            .orderBy(F.get("positions", F.lit(0)).asc_nulls_last()))
+    # The keys spread the documents that are never taken over the sort.
+    return (plan.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "row_key", "row_number")
+            .select("doc_id", "size", "source_size", "target", "taken", "positions"))
 
 
 #: Shares of the good documents that the perplexity bands may leave out.

@@ -83,6 +83,13 @@ def test_near_duplicates_match_all_pairs(documents, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_texts_under_one_id_share_a_component(spark):
+    a, b = " ".join(WORDS[:30]), " ".join(WORDS[30:60])
+    table = spark.createDataFrame([(1, a), (5, a), (5, b), (9, b), (9, ""), (7, None)], "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.component_id) for r in near_duplicates(table).collect()) == [
+        (1, 1), (5, 1), (5, 1), (7, 7), (9, 1), (9, 1)]
+
+
 def test_covers_hold_all_differences():
     for period, cover in COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
@@ -342,6 +349,32 @@ def test_vectors_match_all_pairs(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_match_all_pairs_with_small_windows(spark):
+    """Isolated pairs and chains among many vectors, where one comparison sees few of them."""
+    rng = np.random.default_rng(8)
+    base = rng.standard_normal((900, 12))
+    twins = base[:200] + 0.2 * rng.standard_normal((200, 12))
+    matrix = np.vstack((base, twins, base[0] + 0.15 * rng.standard_normal((60, 12))))
+    order = rng.permutation(len(matrix))
+    rows = [(int(i), matrix[k].tolist()) for i, k in enumerate(order)]
+    unit = matrix[order] / np.linalg.norm(matrix[order], axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    assert 250 < linked.sum() - len(rows) and (linked.sum(axis=1) == 2).sum() > 150
+    label = np.arange(len(rows))
+    for _ in range(20):
+        label = np.where(linked, label[None, :], 10**9).min(axis=1)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), window=24).collect()}
+    assert found == {i: (int(n) - 1, int(c)) for i, (n, c) in enumerate(zip(linked.sum(axis=1), label))}
+
+
+def test_vectors_under_one_id_share_a_component(spark):
+    a, b = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    table = spark.createDataFrame([(1, a), (5, a), (5, b), (9, b), (7, [0.0, 0.0, 1.0])], "vec_id bigint, embedding array<double>")
+    found = sorted((r.vec_id, r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect())
+    assert found == [(1, 1, 1), (5, 1, 1), (5, 1, 1), (7, 0, 7), (9, 1, 1)]
+
+
 def test_tool_calls(spark):
     calls = spark.createDataFrame([
         (1, 1, "a", "add", '{"y": 2, "x": 1}', None), (1, 2, "b", "add", '{"x": "1"}', ["a"]),
