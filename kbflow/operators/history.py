@@ -115,3 +115,40 @@ def version_history(base: DataFrame, parsed: DataFrame, columns: list[tuple[str,
                 .withColumn("valid_to", F.coalesce(F.lead("_at").over(in_order), "_later")).filter("_starts = 1")
                 .select("_entry.*", F.col("version_no").cast("bigint"), F.col("_at").alias("valid_from"), "valid_to"))
     return unchanged.unionByName(versions)
+
+
+def daily_changes(base: DataFrame, parsed: DataFrame, columns: list[tuple[str, str]] = ENTRY_COLUMNS) -> DataFrame:
+    """What became of every entry from the start of a UTC day to its end: ``(entry_id, day, change, changed_columns)``.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; ``changed_columns`` names the
+    columns that differ, sorted, and is empty for the other two.  Changes undone on
+    the same day don't show.  ``base`` and ``parsed`` are as for :func:`version_history`;
+    a late message counts on the day of its own timestamp.
+
+    An entry's last message of a day tells its state at the end of that day, and
+    finding it aggregates before the shuffle.  So an entry that changes all the time
+    costs one row per day and task.
+    """
+    ensure_checkpoint_dir(base.sparkSession)
+    ends = (entry_events(base.limit(0), parsed, columns).groupBy("_id", F.to_date("_at").alias("_day"))
+            .agg(F.max_by("_entry", F.struct(*_ORDER)).alias("_entry")).checkpoint())
+    named = ends.select(F.col("_id").alias("id")).distinct()
+    starts = entry_events(base.join(named, "id", "left_semi"), parsed.limit(0), columns).select(
+        "_id", F.lit(None).cast("date").alias("_day"), "_entry")
+    by_day = Window.partitionBy("_id").orderBy(F.asc_nulls_first("_day"))
+    days = starts.unionByName(ends).withColumn("_before", F.lag("_entry").over(by_day)).where("_day IS NOT NULL")
+    before, after = F.col("_before"), F.col("_entry")
+    differing = F.array_compact(F.array(*[
+        F.when(~before[n].eqNullSafe(after[n]), F.lit(n)) for n in sorted(n for n, _ in columns)]))
+    change = (F.when(before.isNull() & after.isNotNull(), "added").when(before.isNotNull() & after.isNull(), "removed")
+              .when(before.isNotNull() & (F.size(differing) > 0), "changed"))
+    return (days.select(F.col("_id").alias("entry_id"), F.col("_day").alias("day"), change.alias("change"),
+                        differing.alias("changed_columns")).where("change IS NOT NULL")
+            .withColumn("changed_columns", F.when(F.col("change") == "changed", F.col("changed_columns"))
+                        .otherwise(F.array().cast("array<string>"))))
+
+
+def holder_digest(changes: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Daily changes for every institution that holds the entry, one row each."""
+    holders = holdings.where("institution_id IS NOT NULL").select("institution_id", "entry_id").distinct()
+    return changes.join(holders, "entry_id").select("institution_id", "day", "entry_id", "change", "changed_columns")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kbflow.operators.fetch import fetch_by_prefix
 from kbflow.operators.holdings import (holder_churn, holdings_set_strings, stale_holdings_strings,
                                       with_recomputed_holdings)
+from kbflow.operators.peers import peer_institutions
 from kbflow.operators.records import entry_projection, ext_attributes, search_documents
 from kbflow.operators.shards import assign_prefix_shards, balanced_pages, shard_sizes
 from kbflow.schemas import ENTRY_COLUMNS
@@ -47,6 +48,11 @@ def holder_churn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return holder_churn(read_table(spark, tables_dir, "holdings"), read_table(spark, tables_dir, "holdings_later"))
 
 
+def peer_institutions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten institutions whose holdings are most like each one's, as partners for lending and joint purchase."""
+    return peer_institutions(read_table(spark, tables_dir, "holdings"))
+
+
 def stale_holdings_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries whose stored holder strings disagree with the holdings table."""
     return stale_holdings_strings(_entries_table(spark, tables_dir),
@@ -227,3 +233,14 @@ SELECT coalesce(o.institution_id, n.institution_id) AS institution_id,
 FROM old o FULL JOIN new n ON o.institution_id = n.institution_id AND o.entry_id = n.entry_id
 GROUP BY 1
 """
+
+PEER_INSTITUTIONS_SQL = """
+WITH held AS (SELECT DISTINCT institution_id AS i, entry_id AS e FROM holdings WHERE institution_id IS NOT NULL),
+sizes AS (SELECT i, count(*) AS n FROM held GROUP BY i),
+pairs AS (SELECT a.i AS institution_id, b.i AS peer_id, count(*) AS shared
+          FROM held a JOIN held b ON a.e = b.e AND a.i != b.i GROUP BY ALL),
+alike AS (SELECT institution_id, peer_id, shared, shared / (x.n + y.n - shared) AS similarity
+          FROM pairs JOIN sizes x ON x.i = institution_id JOIN sizes y ON y.i = peer_id)
+SELECT *, row_number() OVER (PARTITION BY institution_id ORDER BY similarity DESC, peer_id) AS rank
+FROM alike QUALIFY rank <= 10
+"""

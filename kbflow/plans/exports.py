@@ -10,6 +10,7 @@ from kbflow.operators.exports import (export_entries, export_json_lines, index_d
 from kbflow.functions.records import row_json
 from kbflow.operators.holdings import changed_holdings
 from kbflow.operators.records import search_documents
+from kbflow.operators.title_lists import title_list_lines, write_title_lists
 from kbflow.schemas import document_columns
 from kbflow.session import new_run_folder, use_utc
 from kbflow.sinks.search_index import INDEX_TIMESTAMP_FORMAT
@@ -138,3 +139,29 @@ SELECT institution_id, e.collection_uid, count(DISTINCT e.id) AS held, any_value
 FROM kb_entries e JOIN holdings ON entry_id = id JOIN sizes ON sizes.collection_uid = e.collection_uid
 WHERE institution_id IS NOT NULL GROUP BY ALL
 """
+
+
+def collection_title_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every collection's title list in KBART format, one file each; returns the lines written."""
+    lines = title_list_lines(read_table(spark, tables_dir, "kb_entries"))
+    write_title_lists(lines, new_run_folder(spark, "title-lists") + "/lists")
+    return lines
+
+
+COLLECTION_TITLE_LISTS_SQL = r"""
+WITH texts AS (
+  SELECT collection_uid, id, title AS publication_title, coalesce(issn, isbn) AS print_identifier,
+         eissn AS online_identifier, coverage_start AS date_first_issue_online, volume_start AS num_first_vol_online,
+         issue_start AS num_first_issue_online, coverage_end AS date_last_issue_online,
+         volume_end AS num_last_vol_online, issue_end AS num_last_issue_online, url AS title_url,
+         author AS first_author, id AS title_id, '' AS embargo_info, content AS coverage_depth,
+         coverage_note AS coverage_notes, publisher AS publisher_name
+  FROM kb_entries WHERE collection_uid IS NOT NULL),
+fields AS (
+  SELECT collection_uid AS list, id AS entry,
+         regexp_replace(coalesce(CAST(COLUMNS(* EXCLUDE (collection_uid, id)) AS VARCHAR), ''), '[\t\r\n]', ' ', 'g')
+  FROM texts)
+SELECT list AS collection_uid, row_number() OVER (PARTITION BY list ORDER BY publication_title, entry) AS line_no,
+       * EXCLUDE (list, entry)
+FROM fields
+"""

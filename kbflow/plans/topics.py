@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kbflow.operators.exports import index_documents
-from kbflow.operators.history import current_entries, version_history
+from kbflow.operators.history import current_entries, daily_changes, holder_digest, version_history
 from kbflow.operators.holdings import with_recomputed_holdings
 from kbflow.operators.messages import (malformed_messages, merge_entry_changes, message_documents,
                                        parse_entry_messages)
@@ -107,6 +107,14 @@ def entry_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current_version(spark, run + "/history")
 
 
+def holder_change_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day by day and per institution, which of the entries it holds were added, changed or removed."""
+    use_utc(spark)
+    changes = daily_changes(read_table(spark, tables_dir, "kb_entries"),
+                            parse_entry_messages(entry_messages(spark, tables_dir)))
+    return holder_digest(changes, read_table(spark, tables_dir, "holdings"))
+
+
 def search_index_rebuild(spark: SparkSession, tables_dir: str, batch_size: int = 500) -> DataFrame:
     """Rebuild the search collection from catalogue, changes and holdings, and make it live once complete.
 

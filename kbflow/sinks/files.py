@@ -56,7 +56,8 @@ def put_in_place(spark: SparkSession, new: str, path: str) -> str | None:
     return old
 
 
-def replace_folder(table: DataFrame, path: str, fmt: str = "parquet", max_records_per_file: int | None = None) -> str | None:
+def replace_folder(table: DataFrame, path: str, fmt: str = "parquet", max_records_per_file: int | None = None,
+                   partition_by: list[str] | None = None) -> str | None:
     """Replace the content of ``path``, so that any reader of the folder finds the new rows only.
 
     The rows are written beside the folder first and take its place once they
@@ -67,6 +68,8 @@ def replace_folder(table: DataFrame, path: str, fmt: str = "parquet", max_record
     writer = table.write.mode("errorifexists").format(fmt)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.save(new)
     return put_in_place(table.sparkSession, new, path.rstrip("/"))
 

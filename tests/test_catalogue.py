@@ -9,6 +9,8 @@ CASES = [
     (catalogue.holdings_set_strings_job, catalogue.HOLDINGS_SET_STRINGS_SQL),
     (catalogue.holdings_enriched_search_documents, catalogue.HOLDINGS_ENRICHED_SEARCH_DOCUMENTS_SQL),
     (catalogue.holder_churn_job, catalogue.HOLDER_CHURN_SQL),
+    (catalogue.peer_institutions_job, catalogue.PEER_INSTITUTIONS_SQL),
+    (exports.collection_title_lists, exports.COLLECTION_TITLE_LISTS_SQL),
     (exports.collection_coverage_export, exports.COLLECTION_COVERAGE_SQL),
     (catalogue.prefix_shard_assignment, catalogue.PREFIX_SHARD_ASSIGNMENT_SQL),
     (catalogue.stale_holdings_strings_job, catalogue.STALE_HOLDINGS_STRINGS_SQL),
@@ -50,3 +52,17 @@ def test_a_query_sees_its_tables_only(spark, sf001):
     assert query_tables(spark, sf001, "SELECT count(*) FROM holdings").first()[0] > 1
     assert spark.table("holdings").columns == ["x"]
     spark.catalog.dropTempView("holdings")
+
+
+def test_peers_of_widely_held_entries(spark):
+    """Made-up holdings: packages held by 600 institutions, more than one block of holders."""
+    from kbflow.operators.peers import peer_institutions
+    held = {i: {f"p{p}-{e}" for p in range(4) if i % (p + 1) == 0 for e in range(3)} | {f"own{i // 7}"} for i in range(600)}
+    rows = [(e, i) for i, own in held.items() for e in own] + [("p0-0", None), ("p0-0", 5), (None, 5), ("alone", 999)]
+    got = {(r["institution_id"], r["rank"]): (r["peer_id"], r["shared"], r["similarity"])
+           for r in peer_institutions(spark.createDataFrame(rows, "entry_id string, institution_id bigint")).collect()}
+    want = {}
+    for i, own in held.items():
+        alike = sorted((-len(own & other) / len(own | other), j, len(own & other)) for j, other in held.items() if j != i)
+        want |= {(i, k + 1): (j, n, -s) for k, (s, j, n) in enumerate(alike[:10])}
+    assert got == want

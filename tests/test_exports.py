@@ -71,3 +71,27 @@ def test_named_fields_keep_trailing_spaces_and_omit_nulls(spark):
     got = sorted(json.loads(r["json"])["id"] for r in named_fields_json(rows, " id , label ").collect())
     objs = {json.loads(r["json"])["id"]: json.loads(r["json"]) for r in named_fields_json(rows, "id,label").collect()}
     assert got == [1, 2] and objs == {1: {"id": 1, "label": "a  "}, 2: {"id": 2}}
+
+
+def test_title_lists_are_one_file_each(spark, odd, scratch):
+    from collections import defaultdict
+    from pathlib import Path
+
+    from kbflow.operators.title_lists import KBART_FIELDS, read_title_lists, title_list_lines, write_title_lists
+    entries = spark.read.parquet(f"{odd}/kb_entries.parquet")
+    # Made-up collections: one without a name, and a large one with line breaks in its titles.
+    more = entries.limit(1).crossJoin(spark.range(3000).withColumnRenamed("id", "n")).selectExpr(
+        *[c for c in entries.columns if c not in ("id", "title", "collection_uid")], "concat('x', n) AS id",
+        "concat('a\\tb\\n', n % 50) AS title", "if(n = 7, '', 'a/b=c %') AS collection_uid")
+    write_title_lists(title_list_lines(entries), f"{scratch}/lists")
+    lines = title_list_lines(entries.unionByName(more))
+    write_title_lists(lines, f"{scratch}/lists")
+    want = defaultdict(list)
+    for r in sorted(lines.collect(), key=lambda r: (r["collection_uid"], r["line_no"])):
+        want[r["collection_uid"]].append("\t".join(r[n] for n in KBART_FIELDS))
+    files = [f.read_bytes().decode().split("\n") for f in Path(f"{scratch}/lists").glob("*/*.txt")]
+    header = "\t".join(KBART_FIELDS)
+    assert sorted(files) == sorted([header, *own, ""] for own in want.values())
+    assert len(want["a/b=c %"]) == 2999 and want[""][0].startswith("a b 7\t")
+    back = read_title_lists(spark, f"{scratch}/lists")
+    assert sorted(back.collect()) == sorted(lines.select(back.columns).collect())

@@ -1,6 +1,7 @@
 """Version histories against a plain replay of all messages."""
 
 import collections
+import datetime
 import json
 
 import pytest
@@ -81,6 +82,32 @@ def test_entry_that_changes_all_the_time(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_digest_compares_the_catalogue_day_by_day(spark, request, which):
+    tables = request.getfixturevalue(which)
+    holders = collections.defaultdict(set)
+    for r in brute.table(tables, "holdings"):
+        if r["institution_id"] is not None and r["entry_id"] is not None:
+            holders[r["entry_id"]].add(int(r["institution_id"]))
+    versions = collections.defaultdict(list)
+    for (entry, _), version in sorted(_replay(brute.table(tables, "kb_entries"), _messages(tables)).items()):
+        versions[entry].append(version)
+    want = {}
+    for entry, own in versions.items():
+        at = lambda moment: next((row for row, start, end in own if (start is None or start < moment)
+                                  and (end is None or end >= moment)), None)
+        for day in {t.date() for _, *times in own for t in times if t}:
+            midnight = _utc(datetime.datetime.combine(day, datetime.time(), datetime.timezone.utc))
+            old, new = at(midnight), at(midnight + datetime.timedelta(days=1))
+            if old != new:
+                change = "added" if old is None else "removed" if new is None else "changed"
+                names = sorted(n for (n, _), a, b in zip(ENTRY_COLUMNS, old, new) if a != b) if old and new else []
+                want |= {(i, day, entry): (change, names) for i in holders[entry]}
+    rows = topics.holder_change_digest(spark, tables).collect()
+    got = {(r["institution_id"], r["day"], r["entry_id"]): (r["change"], r["changed_columns"]) for r in rows}
+    assert want and len(rows) == len(want) and got == want
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_rebuilt_index_holds_the_current_catalogue(spark, request, which):
     from kbflow.operators.holdings import with_recomputed_holdings
