@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kbflow.llm.ngrams import count_ngrams, language_code, packed_ngrams
@@ -25,16 +25,21 @@ from kbflow.session import ship_package
 
 #: Slots of the filter (one integer each) and slots set for each n-gram.
 FILTER_SLOTS, PROBES = 1 << 22, 3
+#: Languages that one integer of a slot has bits for.
+SLOT_BITS = 63
 UNKNOWN = "und"
 _BYTES = np.uint64((1 << 40) - 1)
 
 
 @dataclass
 class LanguageFilters:
-    """``masks`` has one bit per entry of ``languages``, which are sorted by falling frequency."""
+    """``languages`` are sorted by falling frequency.
+
+    ``masks`` holds an array of slots for every :data:`SLOT_BITS` languages, with one bit for each.
+    """
 
     languages: list[str]
-    masks: np.ndarray
+    masks: list[np.ndarray]
     false_rates: np.ndarray
 
 
@@ -47,25 +52,26 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = np.asarray(batch.column("ngram")).view(np.uint64)
         for slots in _probe_slots(found):
-            yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column("mask")], names=["slot", "mask"])
+            yield pa.RecordBatch.from_arrays([batch.column("table"), pa.array(slots), batch.column("mask")],
+                                             names=["table", "slot", "mask"])
 
 
-def fit_languages(labelled: DataFrame, share: float = 0.1) -> LanguageFilters:
+def fit_languages(labelled: DataFrame, share: float = 0.1, max_ngrams: int = 500_000) -> LanguageFilters:
     """Build the filters from all rows of ``labelled`` (``text, lang``) that have a language.
 
     A language contains an n-gram if it uses it at least ``share`` times as
     often, per n-gram, as the language that uses it most, and more than once.
-    At most 63 languages.  The filter has a fixed size whatever the input.
+    Of each language the ``max_ngrams`` most frequent ones count, so that the filter,
+    which has a fixed size per 63 languages, stays mostly empty however large the input.
     """
     spark = labelled.sparkSession
     ship_package(spark)
     labelled = labelled.filter("lang is not null").select(F.col("text").cast("string").alias("text"), "lang")
-    known = labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(64).collect()
-    if len(known) > 63:
-        raise ValueError("more than 63 languages")
+    known = labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").collect()
     languages = [row["lang"] for row in known]
-    bits = spark.createDataFrame([(name, 1 << i) for i, name in enumerate(languages)], "lang string, bit bigint") \
-        .select(language_code(F.col("lang")).alias("code"), "bit")
+    bits = spark.createDataFrame([(name, i // SLOT_BITS, 1 << i % SLOT_BITS) for i, name in enumerate(languages)],
+                                 "lang string, table int, bit bigint") \
+        .select(language_code(F.col("lang")).alias("code"), "table", "bit")
     counts = keep(labelled.select("text", language_code(F.col("lang")).alias("code"))
                   .mapInArrow(count_ngrams, "ngram bigint, slot int, count bigint")
                   .groupBy("ngram").agg(F.sum("count").alias("count"))
@@ -74,15 +80,23 @@ def fit_languages(labelled: DataFrame, share: float = 0.1) -> LanguageFilters:
     totals = counts.groupBy("code").agg(F.sum("count").alias("total")).join(bits, "code")
     rates = counts.filter("count > 1").join(totals, "code").withColumn("rate", F.col("count") / F.col("total"))
     most = rates.groupBy("ngram").agg(F.max("rate").alias("most"))
+    # Spark keeps the first rows of each language per task before it shuffles them.
+    frequent = Window.partitionBy("code").orderBy(F.desc("count"), "ngram")
     masks = (rates.join(most, "ngram").filter(F.col("rate") >= share * F.col("most"))
-             .groupBy("ngram").agg(F.bit_or("bit").alias("mask"))
-             .mapInArrow(_spread, "slot bigint, mask bigint").groupBy("slot").agg(F.bit_or("mask").alias("mask"))
-             .toArrow())
-    kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(t).itemsize * 8 > len(languages) - 1)
-    table = np.zeros(FILTER_SLOTS, kind)
-    table[np.asarray(masks["slot"].combine_chunks())] = np.asarray(masks["mask"].combine_chunks()).astype(kind)
-    filled = np.array([np.count_nonzero(table & kind(1 << i)) for i in range(len(languages))]) / FILTER_SLOTS
-    return LanguageFilters(languages, table, filled ** PROBES)
+             .withColumn("place", F.row_number().over(frequent)).filter(F.col("place") <= max_ngrams)
+             .groupBy("table", "ngram").agg(F.bit_or("bit").alias("mask"))
+             .mapInArrow(_spread, "table int, slot bigint, mask bigint")
+             .groupBy("table", "slot").agg(F.bit_or("mask").alias("mask")).toArrow())
+    table, slot, mask = (np.asarray(masks[n].combine_chunks()) for n in ("table", "slot", "mask"))
+    kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64)
+                if np.dtype(t).itemsize * 8 >= min(len(languages), SLOT_BITS))
+    tables = []
+    for i in range(-(-len(languages) // SLOT_BITS)):
+        tables.append(np.zeros(FILTER_SLOTS, kind))
+        tables[i][slot[table == i]] = mask[table == i].astype(kind)
+    filled = np.array([np.count_nonzero(tables[i // SLOT_BITS] & kind(1 << i % SLOT_BITS))
+                       for i in range(len(languages))]) / FILTER_SLOTS
+    return LanguageFilters(languages, tables, filled ** PROBES)
 
 
 def _detect(model: Broadcast):
@@ -91,15 +105,14 @@ def _detect(model: Broadcast):
         count = len(known.languages)
         for batch in slices(batches, "text"):
             keys, row = packed_ngrams(batch)
-            hits = known.masks[np.zeros(0, np.int64)] if not len(keys) else None
-            for slots in _probe_slots(keys):
-                found = known.masks[slots]
-                hits = found if hits is None else hits & found
+            probes = _probe_slots(keys)
+            hits = [np.bitwise_and.reduce([masks[slots] for slots in probes]) for masks in known.masks]
             rows = batch.num_rows
             number = np.bincount(row, minlength=rows)
             votes = np.zeros((rows, max(count, 1)))
             for i in range(count):
-                seen = np.bincount(row[(hits & known.masks.dtype.type(1 << i)) != 0], minlength=rows)
+                found = hits[i // SLOT_BITS]
+                seen = np.bincount(row[(found & found.dtype.type(1 << i % SLOT_BITS)) != 0], minlength=rows)
                 rate = known.false_rates[i]
                 votes[:, i] = np.maximum(seen - number * rate, 0) / (1 - min(rate, 0.99))
             best = votes.argmax(axis=1)  # the more frequent language on a tie

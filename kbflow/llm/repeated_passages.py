@@ -27,6 +27,9 @@ from kbflow.session import ship_package
 #: Period: positions whose differences give every remainder of the period.
 COVERS = {1: (0,), 3: (0, 1), 7: (1, 2, 4), 13: (0, 1, 3, 9), 21: (3, 6, 7, 12, 14), 31: (1, 5, 11, 24, 25, 27)}
 
+#: A window in more places than this meets its first document in several tasks.
+CROWDED, PARTS = 10_000, 64
+
 
 def cover_for(min_words: int) -> tuple[int, tuple[int, ...]]:
     """The sparsest cover that leaves anchors of at least two fifths of the passage."""
@@ -120,6 +123,23 @@ def _cut(min_words: int):
     return cut
 
 
+def _with_first(full: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Join the places of windows with the first document of each window that repeats.
+
+    The places of crowded windows are dealt over :data:`PARTS` parts, each of which
+    gets a copy of their first documents.
+    """
+    crowded = firsts.filter(F.col("places") > CROWDED)
+    if crowded.isEmpty():
+        return full.join(firsts, "window")
+    many, few = split_by_ids(full, crowded, "window")
+    of_many, of_few = split_by_ids(firsts, crowded, "window")
+    part = F.pmod(F.xxhash64("doc_id", "place"), F.lit(PARTS)).cast("int")
+    dealt = many.withColumn("part", part).join(
+        of_many.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["window", "part"])
+    return few.join(of_few, "window").unionByName(dealt.drop("part"))
+
+
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut out of each text the words of passages that a document with a smaller id also holds.
 
@@ -148,9 +168,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     full = keep(split_by_ids(known, places, "doc_id")[0].join(places, ["doc_id", "text_id"])
                 .mapInArrow(_full_windows(min_words), "window bigint, doc_id bigint, text_id bigint, place int"),
                 "windows")
-    firsts = (full.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .filter("first < last").select("window", "first"))
-    cuts = keep(full.join(firsts, "window").filter("first < doc_id")
+    firsts = keep(full.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                                             F.count("*").alias("places"))
+                  .filter("first < last").select("window", "first", "places"), "firsts")
+    cuts = keep(_with_first(full, firsts).filter("first < doc_id")
                 .groupBy("doc_id", "text_id").agg(F.collect_set("place").alias("places")), "cuts")
 
     touched, rest = split_by_ids(docs.withColumn("text_id", F.xxhash64("text")), cuts, "doc_id")

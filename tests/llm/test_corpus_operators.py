@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kbflow.llm import packed_ids, queries
+from kbflow.llm import packed_ids, queries, repeated_passages
 from kbflow.llm.curriculum import mix_documents, plan_mix
 from kbflow.llm.embedding_duplicates import near_duplicate_vectors
 from kbflow.llm.languages import detect_languages, fit_languages
@@ -95,7 +95,9 @@ def test_covers_hold_all_differences():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
 
 
-def test_repeated_passages_match_all_windows(documents, nothing):
+@pytest.mark.parametrize("crowded", [repeated_passages.CROWDED, 3])
+def test_repeated_passages_match_all_windows(documents, nothing, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
     first = {}
     rows = _documents()
     for row in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
@@ -313,6 +315,17 @@ def test_languages(spark, nothing):
     assert detect_languages(odd, fit_languages(nothing)).filter("lang_pred != 'und'").count() == 0
 
 
+def test_many_languages(spark):
+    """70 made-up languages, more than one integer of a slot has bits for."""
+    rng = random.Random(4)
+    parts = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(6)] for _ in range(70)]
+    rows = [(i, " ".join(rng.choice(parts[i % 70]) + rng.choice(parts[i % 70]) for _ in range(60)), f"l{i % 70}")
+            for i in range(280)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = detect_languages(table, fit_languages(table.filter("doc_id < 210"))).collect()
+    assert len(found) == 280 and all(r.lang_pred == rows[r.doc_id][2] for r in found)
+
+
 def test_toxicity_generalises_to_spaced_out_insults(spark):
     rng = random.Random(3)
     insults = ["grumblor", "snorfwit", "blatherkin"]  # invented insults
