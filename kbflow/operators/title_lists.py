@@ -56,7 +56,9 @@ def write_title_lists(lines: DataFrame, folder: str) -> None:
     text = lines.select("collection_uid", "line_no", F.concat_ws("\t", *KBART_FIELDS).alias("value"))
     headers = lines.select("collection_uid").distinct().select(
         "collection_uid", F.lit(0).cast("bigint").alias("line_no"), F.lit("\t".join(KBART_FIELDS)).alias("value"))
-    files = (text.unionByName(headers).repartition("collection_uid")
+    # Opening files takes longer than filling them, so small lists are spread over tasks all the same.
+    writers = int(text.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = (text.unionByName(headers).repartition(writers, "collection_uid")
              .sortWithinPartitions("collection_uid", "line_no").select("collection_uid", "value"))
     replace_folder(files, folder, fmt="text", partition_by=["collection_uid"])
 
