@@ -53,6 +53,19 @@ def without_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return rest.unionByName(listed.join(ids, key, "left_anti"))
 
 
+def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
+    """Of rows that repeat a ``key``, keep the smallest one, compared by column; rows without a key all stay.
+
+    Only rows whose key repeats are shuffled, so columns of the others may be wide.
+    """
+    repeated = keep(rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
+                    .filter("n > 1").select(key), "repeated")
+    some, rest = split_by_ids(rows, repeated, key)
+    first = (some.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"))
+             .agg(F.min(F.struct(*rows.columns)).alias("_row")).select("_row.*"))
+    return rest.unionByName(some.filter(F.col(key).isNull())).unionByName(first)
+
+
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Component of every node of an undirected graph: ``node``, ``component``.
 
