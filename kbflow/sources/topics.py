@@ -64,10 +64,12 @@ class KafkaTopic:
 
 @dataclass
 class FolderTopic:
-    """A topic kept as parquet files of messages under ``path``."""
+    """A topic kept as parquet files of messages under ``path``; it takes one writer at a time."""
 
     path: str
     topic: str
+    #: First offset of the next micro-batch, once known.
+    _next: int | None = field(default=None, init=False, repr=False, compare=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(self.path).where(
@@ -88,19 +90,29 @@ class FolderTopic:
             F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
             F.current_timestamp().alias("timestamp"))
 
+    def _end(self, spark: SparkSession) -> int:
+        """The offset after the last one in the folder."""
+        last = (spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(self.path).agg(F.max("offset")).first()[0]
+                if path_exists(spark, self.path) else None)
+        return 0 if last is None else last + 1
+
     def write(self, messages: DataFrame) -> None:
-        """Append messages after those that the folder holds; one writer at a time.
+        """Append messages after those that the folder holds.
 
         Messages that name a ``topic`` belong to that one, others to this one.
         """
-        spark = messages.sparkSession
-        last = (spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(self.path).agg(F.max("offset")).first()[0]
-                if path_exists(spark, self.path) else None)
-        self._as_messages(messages, 0 if last is None else last + 1).write.mode("append").parquet(self.path)
+        self._next = None
+        self._as_messages(messages, self._end(messages.sparkSession)).write.mode("append").parquet(self.path)
 
     def write_batch(self, messages: DataFrame, batch_id: int) -> None:
-        """Append a micro-batch; like a broker, a replayed batch may publish twice."""
-        self._as_messages(messages, batch_id * _ROWS).write.mode("append").parquet(self.path)
+        """Append a micro-batch after all earlier messages; like a broker, a replayed batch may publish twice.
+
+        The folder is searched for its last offset once per stream, not per batch.
+        """
+        if self._next is None:
+            self._next = self._end(messages.sparkSession)
+        self._as_messages(messages, self._next).write.mode("append").parquet(self.path)
+        self._next += _ROWS
 
 
 def keyless_utf8(values: DataFrame, value: str = "value") -> DataFrame:

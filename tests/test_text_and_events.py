@@ -49,3 +49,16 @@ def test_window_cascade_emits_complete_groups(spark, sf001):
         assert len(group) == 3
         assert r["total"] == sum(c for _, c in group)
         assert r["first_window_start"] == group[0][0] and r["last_window_start"] == group[-1][0]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_arrival_windows_hold_every_word_of_the_feed(spark, request, which):
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+    tables = request.getfixturevalue(which)
+    counts = text.processing_time_word_count(spark, tables).cache()
+    assert all(r["window_end"] - r["window_start"] == timedelta(seconds=5) and r["window_start"].second % 5 == 0
+               for r in counts.select("window_start", "window_end").distinct().collect())
+    assert_matches(counts.groupBy("word").agg(F.sum("count").alias("count")), tables, f"""
+        SELECT word, CAST(sum(count) AS BIGINT) AS count FROM ({text.WINDOWED_WORD_COUNT_SQL}) GROUP BY word""")

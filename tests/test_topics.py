@@ -201,6 +201,25 @@ def test_folder_topic_offsets_stay_unique(spark, scratch):
     assert topic.read(spark).select("partition", "offset").distinct().count() == 4
 
 
+def test_batches_follow_the_messages_a_folder_topic_holds(spark, scratch):
+    from kbflow.sources.topics import FolderTopic, keyless_utf8
+
+    def lines(*values):
+        return keyless_utf8(spark.createDataFrame([(v,) for v in values], "value string").coalesce(1))
+
+    FolderTopic(f"{scratch}/topic", "t").write(lines("a", "b"))
+    stream = FolderTopic(f"{scratch}/topic", "t")
+    stream.write_batch(lines("c", "d"), 0)
+    stream.write_batch(lines("e"), 1)
+    restarted = FolderTopic(f"{scratch}/topic", "t")
+    restarted.write_batch(lines("f"), 2)
+    restarted.write(lines("g"))
+    restarted.write_batch(lines("h"), 3)
+    rows = restarted.read(spark).orderBy("offset").collect()
+    assert [r.value.decode() for r in rows] == list("abcdefgh")
+    assert len({r.offset for r in rows}) == 8
+
+
 def test_nested_prefixes_are_covered_once():
     from kbflow.streaming.fetch import covering_prefixes
     assert list(covering_prefixes(["a", "ab", "b", "b1", "c1", "c2"])) == ["a", "b", "c1", "c2"]
