@@ -154,13 +154,16 @@ def plan_mix(docs: DataFrame, schedules: Sequence[Schedule], max_repeats: int =
 def mix_documents(docs: DataFrame, schedules: Sequence[Schedule], max_repeats: int = 3) -> DataFrame:
     """The rows of ``docs`` as training takes them: each as often as planned, sorted by position.
 
-    See :func:`plan_mix`.  Columns are those of ``docs``.
+    See :func:`plan_mix`.  Columns are those of ``docs``.  Rows that differ only
+    in columns the plan does not read are told apart by those.
     """
     plan = plan_mix(docs, schedules, max_repeats).filter("copies > 0").select(
         F.col("row_key").alias("_plan_key"), F.col("row_number").alias("_plan_number"), "positions")
     columns = [F.col(f"row.{c}").alias(c) for c in docs.columns]
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text", "source").alias("_key"))
-    numbered = rows.withColumn("_number", F.row_number().over(Window.partitionBy("_key").orderBy("_key")))
+    others = F.xxhash64(F.to_json(F.struct(F.lit(0).alias("_"), *[
+        F.col(f"row.{c}") for c in docs.columns if c not in ("doc_id", "text", "source")])))
+    numbered = rows.withColumn("_number", F.row_number().over(Window.partitionBy("_key").orderBy(others)))
     return (numbered.join(plan, (F.col("_key") == F.col("_plan_key")) & (F.col("_number") - F.col("_plan_number") == 0))
             .select("row", F.explode("positions").alias("position"))
             .repartitionByRange("position").sortWithinPartitions("position").select(*columns))
