@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from kbflow.llm import packed_ids, queries, repeated_passages
 from kbflow.llm.curriculum import mix_documents, plan_mix
@@ -123,6 +124,14 @@ def test_repeated_passages_match_all_windows(documents, nothing, monkeypatch, cr
     assert remove_repeated_passages(nothing).count() == 0
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    remove_repeated_passages(spark.createDataFrame([(1, "a")], "doc_id bigint, text string"))
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches)
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    found = [r.size for r in texts.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(found) > 30_000_000 and max(found) < 5_000_000
+
+
 def test_quality_counts_and_bands(documents, nothing):
     found = quality_rules(documents).collect()
     texts = {row[0]: row[1] or "" for row in _documents()}
