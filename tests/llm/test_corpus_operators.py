@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kbflow.llm import packed_ids, queries, repeated_passages
+from kbflow.llm import packed_ids, quality, queries, repeated_passages
 from kbflow.llm.curriculum import mix_documents, plan_mix
 from kbflow.llm.embedding_duplicates import near_duplicate_vectors
 from kbflow.llm.languages import detect_languages, fit_languages
@@ -216,6 +216,47 @@ def test_word_pair_model_matches_counts(spark):
         assert found == pytest.approx([expected(a, b) for a, b in zip(text.split(), text.split()[1:])], rel=1e-4)
 
 
+def test_good_text_is_measured_by_what_others_taught(spark):
+    rng = random.Random(12)
+    texts = [" ".join(rng.choice(WORDS[:60]) for _ in range(80)) for _ in range(150)]
+    texts[0] += " only here stands only this and here this and only stands here"
+    fit = lambda some: fit_perplexity(spark.createDataFrame([(t, 0) for t in some], "text string, code bigint"))
+    batch = pa.RecordBatch.from_pydict({"text": texts[:2], "code": [0, 0]})
+    pairs, row = _word_pairs(batch)
+    everything, others = _surprise(fit(texts), pairs, row)
+    for i in range(2):
+        without = _surprise(fit(texts[:i] + texts[i + 1:]), pairs[row == i])
+        assert others[row == i] == pytest.approx(without, rel=0.05)
+        assert everything[row == i].mean() < without.mean() - 0.05
+
+
+def test_all_good_documents_teach_the_model(spark, monkeypatch):
+    rng = random.Random(13)
+    table = spark.createDataFrame([(i, " ".join(rng.choice(WORDS) for _ in range(60)), "en") for i in range(120)],
+                                  "doc_id bigint, text string, lang string")
+    learned, found = [], []
+
+    def fit(texts, max_entries):
+        learned.append(texts.count())
+        return fit_perplexity(texts, max_entries)
+
+    monkeypatch.setattr(quality, "fit_perplexity", fit)
+    for listed in (quality.LISTED, 10):  # a broadcast list of good documents and a shuffled one
+        monkeypatch.setattr(quality, "LISTED", listed)
+        found.append(sorted(quality_rules(table, table.filter("doc_id < 100").select("doc_id")).collect()))
+    assert learned == [100, 100]
+    assert [r[:7] + (r.kept,) for r in found[0]] == [r[:7] + (r.kept,) for r in found[1]]
+
+
+def test_copies_of_good_documents_are_no_monotony(spark):
+    rng = random.Random(14)
+    texts = [" ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(100)) for _ in range(200)]
+    table = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts + texts[:40])],
+                                  "doc_id bigint, text string, lang string")
+    found = quality_rules(table, table.filter("doc_id < 200").select("doc_id"), **queries.QUALITY_BOUNDS).collect()
+    assert all(r.kept for r in found if r.doc_id >= 200)
+
+
 def test_bands_keep_their_bound_among_much_junk(spark):
     rng = random.Random(7)
     texts = [" ".join(rng.choice(WORDS) for _ in range(120)) for _ in range(200)]
