@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from kbflow.llm.queries import good_documents
 
 SYLLABLES = "ba do ki lu me no pa ri ta se vi zo mu ne lo ra".split()
 SCHEMA = "doc_id bigint, text string, lang string, source string"
@@ -43,3 +44,8 @@ def test_chain_keeps_one_of_all_copies(spark, scratch):
 def test_chain_of_no_documents(spark, scratch):
     _write(spark, scratch, [])
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_all_labelled_good_documents_count(spark, scratch):
+    _write(spark, scratch, [(i, "ba", "en", "s0") for i in range(50)])
+    assert good_documents(spark, scratch).count() == 50
